@@ -15,7 +15,9 @@ from tillroll.functions.calendar import day_date, day_key, weekday_name
 from tillroll.functions.money import mean_half_up, money, ratio_half_up, round_money
 from tillroll.operators.metrics import dated
 
-REVENUE = F.sum(money(F.col("total_amount")))
+def revenue():
+    """Exact sum of line totals at their two-place value."""
+    return F.sum(money(F.col("total_amount")))
 
 
 def _doc_id():
@@ -25,7 +27,7 @@ def _doc_id():
 def revenue_by_category_day(rows: DataFrame) -> DataFrame:
     out = dated(rows).withColumn("doc_id", _doc_id()).groupBy("doc_id", "category").agg(
         F.count(F.lit(1)).alias("lines"),
-        round_money(REVENUE).alias("revenue"),
+        round_money(revenue()).alias("revenue"),
         F.sum(F.col("quantity").cast("long")).alias("units"),
         F.count_distinct("purchase_id").alias("orders"),
     )
@@ -35,7 +37,7 @@ def revenue_by_category_day(rows: DataFrame) -> DataFrame:
 def revenue_by_country_day(rows: DataFrame) -> DataFrame:
     return dated(rows).withColumn("doc_id", _doc_id()).groupBy("doc_id", "country").agg(
         F.count(F.lit(1)).alias("lines"),
-        round_money(REVENUE).alias("revenue"),
+        round_money(revenue()).alias("revenue"),
         F.count_distinct("user_id").alias("buyers"),
     )
 
@@ -55,7 +57,7 @@ def hourly_sales_local(rows: DataFrame) -> DataFrame:
     kept = rows.where(F.col("hour").isNotNull() & (F.col("day_of_week") != "Unknown"))
     return kept.groupBy("day_of_week", "hour").agg(
         F.count(F.lit(1)).alias("lines"),
-        round_money(REVENUE).alias("revenue"),
+        round_money(revenue()).alias("revenue"),
         F.sum(F.col("quantity").cast("long")).alias("units"),
     )
 
@@ -79,7 +81,7 @@ def weekday_profile(daily: DataFrame) -> DataFrame:
 def top_products_by_month(rows: DataFrame, k: int = 10) -> DataFrame:
     kept = rows.where(F.col("year").isNotNull() & F.col("month").isNotNull())
     totals = kept.groupBy("year", "month", "product").agg(
-        REVENUE.alias("_rev"), F.sum(F.col("quantity").cast("long")).alias("units"), F.count(F.lit(1)).alias("lines")
+        revenue().alias("_rev"), F.sum(F.col("quantity").cast("long")).alias("units"), F.count(F.lit(1)).alias("lines")
     )
     w = Window.partitionBy("year", "month").orderBy(F.col("_rev").desc_nulls_last(), F.col("product").asc())
     ranked = totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -92,7 +94,7 @@ def top_buyers(rows: DataFrame, k: int = 20) -> DataFrame:
     The total is a scalar subquery over the per-buyer totals, computed once.
     """
     kept = rows.where(F.col("user_id") != "Unknown")
-    per_buyer = kept.groupBy("user_id").agg(REVENUE.alias("_rev"), F.count_distinct("purchase_id").alias("orders"))
+    per_buyer = kept.groupBy("user_id").agg(revenue().alias("_rev"), F.count_distinct("purchase_id").alias("orders"))
     total = per_buyer.agg(F.sum("_rev").alias("t"))
     top = per_buyer.orderBy(F.col("_rev").desc_nulls_last(), F.col("user_id").asc()).limit(k)
     w = Window.orderBy(F.col("_rev").desc_nulls_last(), F.col("user_id").asc())
@@ -107,7 +109,7 @@ def top_buyers(rows: DataFrame, k: int = 20) -> DataFrame:
 
 def buyer_concentration(rows: DataFrame) -> DataFrame:
     kept = dated(rows).where(F.col("user_id") != "Unknown").withColumn("doc_id", _doc_id())
-    per_buyer = kept.groupBy("doc_id", "user_id").agg(REVENUE.alias("_rev"))
+    per_buyer = kept.groupBy("doc_id", "user_id").agg(revenue().alias("_rev"))
     per_day = per_buyer.groupBy("doc_id").agg(
         F.min(F.struct(F.col("_rev").isNull().alias("n"), (-F.col("_rev")).alias("neg"), F.col("user_id"))).alias("_top"),
         F.sum("_rev").alias("_day"),
@@ -129,7 +131,7 @@ def approx_daily_distinct(rows: DataFrame, column: str, rsd: float = 0.01) -> Da
     `column` values, never above the line count."""
     out = dated(rows).withColumn("doc_id", _doc_id()).groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        round_money(REVENUE).alias("total_revenue"),
+        round_money(revenue()).alias("total_revenue"),
         F.approx_count_distinct(column, rsd).alias("_est"),
     )
     return out.withColumn("estimate", F.least(F.col("_est"), F.col("lines")))
