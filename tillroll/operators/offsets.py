@@ -5,9 +5,10 @@ committed_at, then greatest offset), i.e. the next offset to read. With no commi
 commit below the oldest stored offset (older messages expired), reading restarts at
 the oldest stored offset.
 
-Positions are tiny (one row per group and partition). They are joined to messages on
-(topic, partition); adaptive execution turns that into a broadcast join once the
-positions' real size is known, and falls back to a shuffle join otherwise.
+Positions are built by grouping on (topic, partition), so they hold at most one row
+per topic partition: a bound set by the topic's configuration, not by its data. They
+are broadcast to the messages, so a partition holding a large share of the messages
+is never gathered into one task by a shuffle join.
 """
 
 from pyspark.sql import DataFrame
@@ -53,7 +54,7 @@ def positions(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
 def unread(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Stored messages at or after the group's position, with the position attached."""
     pos = positions(messages, commits, group).select(*PARTITION_KEY, "position")
-    return messages.join(pos, PARTITION_KEY).where(F.col("offset") >= F.col("position"))
+    return messages.join(F.broadcast(pos), PARTITION_KEY).where(F.col("offset") >= F.col("position"))
 
 
 def next_batch(unread_rows: DataFrame, max_messages: int) -> DataFrame:
