@@ -171,3 +171,52 @@ SELECT purchase_id, timestamp, user_id, product, category, price, quantity, coun
        device_type, year, month, month_string, day, hour, day_of_week, total_amount
 FROM purchase_lake
 """
+
+# The following run over a view `landed` holding landed purchase rows (the lake's 17
+# columns), as the sales reports read them.
+
+_AMT = "CAST(total_amount AS DECIMAL(20,2))"
+_DATED = "year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL"
+_DOC = "strftime(make_date(year, month, day), '%Y-%m-%d')"
+
+# Lines, revenue, units and orders per day and category.
+REVENUE_BY_CATEGORY_DAY_SQL = f"""
+SELECT {_DOC} AS doc_id, category, count(*) AS lines, CAST(sum({_AMT}) AS DOUBLE) AS revenue,
+       CAST(sum(quantity) AS BIGINT) AS units, count(DISTINCT purchase_id) AS orders
+FROM landed WHERE {_DATED} GROUP BY ALL
+"""
+
+# Lines, revenue and buyers per day and country.
+REVENUE_BY_COUNTRY_DAY_SQL = f"""
+SELECT {_DOC} AS doc_id, country, count(*) AS lines, CAST(sum({_AMT}) AS DOUBLE) AS revenue,
+       count(DISTINCT user_id) AS buyers
+FROM landed WHERE {_DATED} GROUP BY ALL
+"""
+
+# Lines, revenue and mean line value per device and payment method.
+SALES_BY_DEVICE_PAYMENT_SQL = f"""
+SELECT device_type, payment_method, count(*) AS lines, CAST(sum({_AMT}) AS DOUBLE) AS revenue,
+       CASE WHEN count({_AMT}) > 0 THEN
+         CAST((CAST(sum({_AMT}) * 100 AS HUGEINT) * 2 + count({_AMT})) // (2 * count({_AMT})) AS DOUBLE) / 100
+       END AS average_revenue
+FROM landed GROUP BY ALL
+"""
+
+# Lines, revenue and units per Madrid weekday and hour.
+HOURLY_SALES_LOCAL_SQL = f"""
+SELECT day_of_week, hour, count(*) AS lines, CAST(sum({_AMT}) AS DOUBLE) AS revenue,
+       CAST(sum(quantity) AS BIGINT) AS units
+FROM landed WHERE hour IS NOT NULL AND day_of_week <> 'Unknown' GROUP BY ALL
+"""
+
+# The twenty buyers with the highest revenue and their share of all buyers' revenue.
+TOP_BUYERS_SQL = f"""
+WITH b AS (SELECT user_id, sum({_AMT}) AS rev, count(DISTINCT purchase_id) AS orders
+           FROM landed WHERE user_id <> 'Unknown' GROUP BY user_id),
+t AS (SELECT sum(rev) AS total FROM b),
+r AS (SELECT *, row_number() OVER (ORDER BY rev DESC NULLS LAST, user_id) AS rank FROM b)
+SELECT CAST(rank AS INTEGER) AS rank, user_id, CAST(rev AS DOUBLE) AS revenue, orders,
+       CAST((CAST(rev * 100 AS HUGEINT) * 20000 + CAST(total * 100 AS HUGEINT))
+            // (2 * CAST(total * 100 AS HUGEINT)) AS DOUBLE) / 10000 AS share
+FROM r, t WHERE rank <= 20
+"""
