@@ -38,6 +38,14 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
+def small_side(side: DataFrame, most_rows: int) -> DataFrame:
+    """Marks a join side for broadcast if a count proves it small; otherwise Spark shuffles it.
+
+    Pass something cheap to count, such as a checkpointed table.
+    """
+    return F.broadcast(side) if side.count() <= most_rows else side
+
+
 def map_batches(docs: DataFrame, rows: Callable[[Iterable], Iterable], schema: str, as_bytes: bool = False) -> DataFrame:
     """Runs `rows` over (doc_id, text) pairs of each Arrow batch; it yields result tuples.
 
