@@ -16,6 +16,7 @@ from functools import lru_cache
 import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.llm.texts import documents, map_batches
 
@@ -197,16 +198,18 @@ def read_ranks(folder: str | None = None) -> bytes:
 
 
 def encode(docs: DataFrame, rank_file: bytes) -> DataFrame:
-    """`doc_id` and `ids`, the text's token ids packed as little-endian 32-bit integers.
+    """`doc_id`, `n_tokens` and `ids`, the text's token ids packed as little-endian 32-bit integers.
 
     Null encodes like the empty text, to no ids. Repeated rows are encoded each.
     """
 
     def rows(batch: Iterable) -> Iterable:
         own = encoder(rank_file)
-        return ((doc_id, own.encode(text or "")) for doc_id, text in batch)
+        for doc_id, text in batch:
+            ids = own.encode(text or "")
+            yield doc_id, len(ids) // 4, ids
 
-    return map_batches(docs, rows, "doc_id long, ids binary")
+    return map_batches(docs, rows, "doc_id long, n_tokens long, ids binary")
 
 
 def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
@@ -216,7 +219,7 @@ def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
         own = encoder(rank_file)
         return ((doc_id, own.decode(ids or b"")) for doc_id, ids in batch)
 
-    return map_batches(encoded.withColumnRenamed("ids", "text"), rows, "doc_id long, text binary", as_bytes=True)
+    return map_batches(encoded.select("doc_id", F.col("ids").alias("text")), rows, "doc_id long, text binary", as_bytes=True)
 
 
 def token_digests(docs: DataFrame, rank_file: bytes) -> DataFrame:

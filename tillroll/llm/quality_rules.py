@@ -65,16 +65,17 @@ def _occurrences(characters: str) -> Column:
     return F.length(F.regexp_replace("text", f"[^{characters}]+", ""))
 
 
-def measured(docs: DataFrame) -> DataFrame:
+def measured(docs: DataFrame, *carried: str) -> DataFrame:
     """Counts and ratios of each text, one row per input row; null text counts as empty.
 
-    Ratios of a text without words or lines are 0.
+    Ratios of a text without words or lines are 0. `carried` columns pass through.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    split = docs.select("doc_id", text.alias("text"), words(F.col("text")).alias("words"))
+    split = docs.select("doc_id", *carried, text.alias("text"), words(F.col("text")).alias("words"))
     hashed = split.select(
         "doc_id",
+        *carried,
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         _occurrences("#*$%&|<>").cast("long").alias("n_symbols"),
@@ -93,6 +94,7 @@ def measured(docs: DataFrame) -> DataFrame:
     n = F.col("n_words")
     return counted.select(
         "doc_id",
+        *carried,
         "n_words",
         "word_chars",
         "n_symbols",
@@ -118,7 +120,7 @@ def compiled(rules: tuple[Rule, ...] = RULES) -> Column:
     return verdict
 
 
-def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def judge(docs: DataFrame, *carried: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The measures of each document, `base_failed` and `kept`.
 
     Texts under 50 words, or with over half their words in repeated three-word windows,
@@ -126,7 +128,13 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     that repeat a document are judged each by itself.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return measured(docs).withColumn("base_failed", failed).withColumn("kept", ~failed & compiled(rules))
+    return measured(docs, *carried).withColumn("base_failed", failed).withColumn("kept", ~failed & compiled(rules))
+
+
+def accepted(docs: DataFrame) -> DataFrame:
+    """The documents that are kept, with all their columns, without a join."""
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
+    return judge(rows, "_row").where("kept").select("_row.*")
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
