@@ -134,7 +134,9 @@ def judge(docs: DataFrame, *carried: str, rules: tuple[Rule, ...] = RULES) -> Da
 def accepted(docs: DataFrame) -> DataFrame:
     """The documents that are kept, with all their columns, without a join."""
     rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
-    return judge(rows, "_row").where("kept").select("_row.*")
+    # a generated column, as Spark would repeat the measures in a filter put below the projection
+    judged = judge(rows, "_row").select("_row", F.explode_outer(F.array("kept")).alias("kept"))
+    return judged.where("kept").select("_row.*")
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
