@@ -7,8 +7,8 @@ anchor form a segment. Three passes follow:
 1. Anchors are counted in buckets, and those that several documents have are kept in a filter
    of fixed size, which is broadcast. Its errors only add segments to look at.
 2. Segments with such anchors are dealt out by anchor, so all places of a window meet.
-3. Equal segments are resolved at once. What else an anchor brings together goes to a
-   `resolver`, which finds the windows that segments share in part.
+3. Equal segments are resolved at once. Different ones that may share a window go to a
+   `resolver`, which finds what they share in part.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -26,6 +26,8 @@ from tillroll.llm.jaccard_join import mixed
 FILTER_BITS = 1 << 28
 #: Codes worked on at a time; longer texts are taken whole.
 CHUNK = 1 << 20
+#: Odd multiplier of the rolling hashes.
+FACTOR = 0x9E3779B97F4A7C15
 
 
 class Kind(NamedTuple):
@@ -48,16 +50,29 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def rolling(codes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the `size` codes that start at each place, put together from halves."""
+    part, reach, found, done = codes.astype(np.uint64), 1, None, 0
+
+    def joined(left: np.ndarray, right: np.ndarray, offset: int, length: int) -> np.ndarray:
+        n = max(0, len(right) - offset)
+        return left[:n] * np.uint64(pow(FACTOR, length, 1 << 64)) + right[offset:]
+
+    while True:
+        if size & reach:
+            found = part if found is None else joined(found, part, done, reach)
+            done += reach
+        if done == size:
+            return mixed(found)
+        part, reach = joined(part, part, reach, reach), 2 * reach
+
+
 def segments(codes: np.ndarray, owner: np.ndarray, kind: Kind) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor, start and length of every segment; `owner` tells which text a code belongs to."""
     width = kind.window - kind.gram + 1
     if len(codes) < kind.window:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    grams = np.zeros(len(codes) - kind.gram + 1, np.uint64)
-    for i in range(kind.gram):
-        grams *= np.uint64(0x9E3779B97F4A7C15)
-        grams += codes[i : i + len(grams)]
-    least, reach = mixed(grams), 1
+    least, reach = rolling(codes, kind.gram), 1
     while reach < width:  # least of ever wider stretches
         step = min(reach, width - reach)
         least = np.minimum(least[:-step], least[step:])
@@ -116,31 +131,20 @@ def _shared_anchors(texts: DataFrame, kind: Kind, bits: int) -> bytes:
             if not len(begins):
                 continue
             several = np.minimum.reduceat(docs, begins) < np.maximum.reduceat(docs, begins)
-            found, one = found[begins], docs[begins]
+            found = np.repeat(found[begins], 1 + several)  # twice stands for two or more documents
             bucket = (found >> np.uint64(64 - bits)).astype(np.int64)
             short = (found >> np.uint64(32 - bits)).astype(np.uint32)
-            rows = list(zip(*_cut(bucket)))
-            yield pd.DataFrame(
-                {
-                    "bucket": [bucket[a] for a, _ in rows],
-                    "anchors": [short[a:b].tobytes() for a, b in rows],
-                    "docs": [np.where(several[a:b], -1, one[a:b] & 0x7FFFFFFF).astype(np.int32).tobytes() for a, b in rows],
-                }
-            )
+            rows = [(bucket[a], short[a:b].tobytes()) for a, b in zip(*_cut(bucket))]
+            yield pd.DataFrame(rows, columns=["bucket", "anchors"])
 
     def shared(pdf: pd.DataFrame) -> pd.DataFrame:
-        found = np.concatenate([np.frombuffer(x, np.uint32) for x in pdf["anchors"]])
-        docs = np.concatenate([np.frombuffer(x, np.int32) for x in pdf["docs"]])
-        order = np.argsort(found)
-        found, docs = found[order], docs[order]
-        begins, _ = _cut(found)
-        least, most = np.minimum.reduceat(docs, begins), np.maximum.reduceat(docs, begins)
-        hits = found[begins][(least < 0) | (least < most)]
+        found = np.sort(np.concatenate([np.frombuffer(x, np.uint32) for x in pdf["anchors"]]))
+        hits = found[1:][found[1:] == found[:-1]]
         flags = np.zeros(FILTER_BITS >> bits, bool)
         flags[(hits.astype(np.uint64) * np.uint64(len(flags))) >> np.uint64(32)] = True
         return pd.DataFrame({"bucket": [pdf["bucket"].iloc[0]], "flags": [np.packbits(flags).tobytes()]})
 
-    dealt = texts.mapInPandas(anchors, "bucket long, anchors binary, docs binary")
+    dealt = texts.mapInPandas(anchors, "bucket long, anchors binary")
     slices = dealt.groupBy("bucket").applyInPandas(shared, "bucket long, flags binary")
     size = FILTER_BITS >> bits >> 3
     whole = bytearray(buckets * size)
@@ -149,14 +153,35 @@ def _shared_anchors(texts: DataFrame, kind: Kind, bits: int) -> bytes:
     return bytes(whole)
 
 
+def _shared_in_part(codes: np.ndarray, offset: np.ndarray, length: np.ndarray, doc: np.ndarray, window: int) -> np.ndarray:
+    """Numbers of the segments with a window that another document's segment may hold as well."""
+    held = codes[ranges(offset, length)]
+    segment = np.repeat(np.arange(len(length)), length)
+    if len(held) < window:
+        return np.empty(0, np.int64)
+    whole = np.flatnonzero(segment[: len(held) - window + 1] == segment[window - 1 :])
+    value, segment = rolling(held, window)[whole], segment[whole]
+    order = np.argsort(value)
+    begins, ends = _cut(value[order])
+    docs = doc[segment[order]]
+    several = np.minimum.reduceat(docs, begins) < np.maximum.reduceat(docs, begins)
+    return np.unique(segment[order[np.repeat(several, ends - begins)]])
+
+
 def _resolved(pdf: pd.DataFrame, kind: Kind, resolver: Resolver) -> pd.DataFrame:
     """Places in one bucket that repeat a window of an earlier document."""
-    anchor, doc, text, start, length = (
+    anchor, start, length = (
         np.concatenate([np.frombuffer(x, t) for x in pdf[c]])
-        for c, t in (("anchor", np.uint64), ("doc", np.int64), ("sum", np.int64), ("start", np.int32), ("length", np.int32))
+        for c, t in (("anchor", np.uint64), ("start", np.int32), ("length", np.uint16))
     )
-    codes = np.concatenate([np.frombuffer(x, kind.dtype) for x in pdf["codes"]])
-    offset = np.cumsum(length, dtype=np.int64) - length
+    texts = [
+        (np.frombuffer(d, np.int64), np.frombuffer(s, np.uint32), np.frombuffer(t, np.uint32))
+        for d, s, t in zip(pdf["docs"], pdf["sums"], pdf["text"])
+    ]
+    doc = np.concatenate([d[t] for d, _, t in texts])
+    text = np.concatenate([s[t] for _, s, t in texts]).astype(np.int64)
+    codes, length = np.concatenate([np.frombuffer(x, kind.dtype) for x in pdf["codes"]]), length.astype(np.int64)
+    offset = np.cumsum(length) - length
     within = np.arange(len(codes)) - np.repeat(offset, length)
     content = np.add.reduceat(mixed(codes.astype(np.uint64) + (within.astype(np.uint64) << np.uint64(33))), offset)
     content += anchor
@@ -165,24 +190,30 @@ def _resolved(pdf: pd.DataFrame, kind: Kind, resolver: Resolver) -> pd.DataFrame
     first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]  # the earliest place of an equal segment
     again = order[doc[order] > doc[first]]
     found = [(doc[again], text[again], start[again], start[again] + length[again])]
-    # places of the earliest document whose segment is not the only one of its anchor
+    # what the earliest documents of different segments share in part
     early = order[doc[order] == doc[first]]
-    kinds, inverse = np.unique(anchor[order[new]], return_inverse=True)
-    several = kinds[np.bincount(inverse) > 1]
-    left = early[np.isin(anchor[early], several)]
+    left = early[_shared_in_part(codes, offset[early], length[early], doc[early], kind.window)]
     if len(left):
         left = left[np.argsort(doc[left], kind="stable")]
-        which, begin, end = resolver(
-            codes[ranges(offset[left], length[left])], np.append(0, np.cumsum(length[left], dtype=np.int64)), doc[left]
-        )
+        which, begin, end = resolver(codes[ranges(offset[left], length[left])], np.append(0, np.cumsum(length[left])), doc[left])
         at = left[which]
         found.append((doc[at], text[at], start[at] + begin, start[at] + end))
-    return pd.DataFrame({c: np.concatenate(x) for c, x in zip(("doc_id", "sum", "begin", "end"), zip(*found))})
+    doc, text, begin, end = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((text, doc))
+    cuts = np.stack([begin[order], end[order]], axis=1).astype(np.int32)
+    both = np.stack([doc[order], text[order]], axis=1)
+    begins = np.flatnonzero(np.append(True, (both[1:] != both[:-1]).any(axis=1))) if len(both) else []
+    rows = zip(begins, np.append(begins[1:], len(both)))
+    out = [(doc[order[a]], text[order[a]], cuts[a:b].tobytes()) for a, b in rows]
+    return pd.DataFrame(out, columns=["doc_id", "sum", "cuts"])
 
 
 def repeated_places(docs: DataFrame, kind: Kind, resolver: Resolver) -> DataFrame:
-    """`doc_id`, `sum` (the text's CRC-32), `begin` and `end` of stretches, in codes, that only hold
-    windows which also start in a document with a smaller id. Stretches may overlap."""
+    """`doc_id`, `sum` (the text's CRC-32) and `cuts`, packed pairs of where stretches begin and end.
+
+    Stretches count in codes and only hold windows that also start in a document with a smaller
+    id. They may overlap, and a text may have several rows.
+    """
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
     # buckets follow the input's partitions, so that each stays as small at any input size
     bits = min(16, max(6, (4 * texts.rdd.getNumPartitions()).bit_length()))
@@ -203,32 +234,34 @@ def repeated_places(docs: DataFrame, kind: Kind, resolver: Resolver) -> DataFram
             place = (start - begins[text]).astype(np.int32)
             out = []
             for a, b in zip(*_cut(bucket)):
-                held = codes[ranges(start[a:b], length[a:b])]
-                columns = anchor[a:b], ids[text[a:b]], sums[text[a:b]], place[a:b], length[a:b].astype(np.int32), held
+                held, number = np.unique(text[a:b], return_inverse=True)
+                columns = (
+                    *(anchor[a:b], place[a:b], length[a:b].astype(np.uint16), ids[held], sums[held].astype(np.uint32)),
+                    *(number.astype(np.uint32), codes[ranges(start[a:b], length[a:b])]),
+                )
                 out.append((bucket[a], *(c.tobytes() for c in columns)))
-            yield pd.DataFrame(out, columns=["bucket", "anchor", "doc", "sum", "start", "length", "codes"])
+            yield pd.DataFrame(out, columns=["bucket", "anchor", "start", "length", "docs", "sums", "text", "codes"])
 
-    schema = "bucket long, anchor binary, doc binary, sum binary, start binary, length binary, codes binary"
+    columns = "anchor binary, start binary, length binary, docs binary, sums binary, text binary, codes binary"
     return (
-        texts.mapInPandas(deal, schema)
+        texts.mapInPandas(deal, f"bucket long, {columns}")
         .groupBy("bucket")
-        .applyInPandas(lambda pdf: _resolved(pdf, kind, resolver), "doc_id long, sum long, begin int, end int")
+        .applyInPandas(lambda pdf: _resolved(pdf, kind, resolver), "doc_id long, sum long, cuts binary")
     )
 
 
 def with_repeats(docs: DataFrame, kind: Kind, resolver: Resolver) -> DataFrame:
-    """`doc_id`, `text` as bytes and `cuts`, the stretches to remove; every row of `docs` stays."""
-    cuts = (
-        repeated_places(docs, kind, resolver).groupBy("doc_id", "sum").agg(F.collect_list(F.struct("begin", "end")).alias("cuts"))
-    )
+    """`doc_id`, `text` as bytes and `cuts`, the packed stretches to remove; every row of `docs` stays."""
+    cuts = repeated_places(docs, kind, resolver).groupBy("doc_id", "sum").agg(F.collect_list("cuts").alias("cuts"))
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.crc32(F.col("text").cast("binary")).alias("sum"))
-    return texts.join(cuts, ["doc_id", "sum"], "left").select("doc_id", "text", "cuts.begin", "cuts.end")
+    return texts.join(cuts, ["doc_id", "sum"], "left").select("doc_id", "text", "cuts")
 
 
-def covered(size: int, begin: Iterable | None, end: Iterable | None) -> np.ndarray:
+def covered(size: int, cuts: Iterable[bytes] | None) -> np.ndarray:
     """Which of `size` codes lie in any stretch."""
     change = np.zeros(size + 1, np.int64)
-    if begin is not None:
-        np.add.at(change, np.asarray(begin, np.int64), 1)
-        np.subtract.at(change, np.asarray(end, np.int64), 1)
+    if cuts is not None:
+        begin, end = np.frombuffer(b"".join(cuts), np.int32).reshape(-1, 2).T
+        np.add.at(change, begin, 1)
+        np.subtract.at(change, end, 1)
     return np.cumsum(change[:-1]) > 0

@@ -111,10 +111,10 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
-            for doc_id, text, begin, end in pdf.itertuples(index=False):
+            for doc_id, text, cuts in pdf.itertuples(index=False):
                 split = (text or b"").split()
-                gone = covered(len(split), begin, end)
-                kept = [w for w, x in zip(split, gone.tolist()) if not x] if begin is not None else split
+                gone = covered(len(split), cuts)
+                kept = [w for w, x in zip(split, gone.tolist()) if not x] if cuts is not None else split
                 out.append((doc_id, len(split), int(gone.sum()), b" ".join(kept)))
             yield pd.DataFrame(out, columns=["doc_id", "n_words", "n_removed", "kept"]).astype({"doc_id": "Int64"})
 
