@@ -14,7 +14,7 @@ LOCAL_ZONE = "Europe/Madrid"
 
 ISO_INSTANT = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):"
-    r"([0-9]{2}(?:\.[0-9]{1,6})?)(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"([0-9]{2}(?:\.[0-9]{1,6})?)(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 # Full English month names, January first.

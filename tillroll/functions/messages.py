@@ -11,14 +11,26 @@ has, and what type each value was sent as.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import PLAIN_DECIMAL, decode_utf8
+from tillroll.functions.text import decode_utf8
 from tillroll.schema import PURCHASE_SCHEMA
 
 
-
 def parse_purchase(text: Column) -> Column:
-    """Struct of the ten declared fields; all null when the text is not an object."""
-    return F.from_json(text, PURCHASE_SCHEMA)
+    """Struct of the ten declared fields; all null when the text is not an object.
+
+    Only standard JSON counts: no single quotes, no NaN or Infinity.
+    """
+    return F.from_json(text, PURCHASE_SCHEMA, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def exact_text(text: Column, parsed: Column, name: str) -> Column:
+    """A parsed text field with large and small numbers as plain decimals.
+
+    The typed parse renders a JSON float with an exponent when it is large or small;
+    the schemaless parse keeps its decimal digits. Only such values are parsed again.
+    """
+    plain = F.try_variant_get(F.try_parse_json(text), f"$.{name}", "string")
+    return F.when(parsed.rlike(r"^-?[0-9.]+E-?[0-9]+\z"), F.coalesce(plain, parsed)).otherwise(parsed)
 
 
 def parse_variant(text: Column) -> Column:
@@ -77,7 +89,3 @@ def raw_field(v: Column, literal: Column, default: str = "no_id") -> Column:
         .when(is_number_type(t), literal)
         .otherwise(F.lit(default))
     )
-
-
-def is_numeric_text(text: Column) -> Column:
-    return F.coalesce(F.trim(text).rlike(PLAIN_DECIMAL), F.lit(False))

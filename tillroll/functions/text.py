@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional point followed by digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def decode_utf8(value: Column) -> Column:
@@ -21,11 +21,6 @@ def normalize_label(label: Column) -> Column:
     return F.trim(F.initcap(F.lower(label)))
 
 
-def is_plain_decimal(text: Column) -> Column:
-    """True when the text, trimmed of spaces, is a plain decimal number."""
-    return F.coalesce(F.trim(text).rlike(PLAIN_DECIMAL), F.lit(False))
-
-
 def parse_price(text: Column) -> Column:
     """Exact numeric value of price text as a double; anything non-numeric is null."""
     trimmed = F.trim(text)

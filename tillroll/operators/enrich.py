@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import LOCAL_ZONE, calendar_columns, parse_instant
-from tillroll.functions.messages import parse_purchase
+from tillroll.functions.messages import exact_text, parse_purchase
 from tillroll.functions.money import jitter_price, line_total
 from tillroll.functions.text import decode_utf8, normalize_label, parse_price, parse_price_decimal
 from tillroll.schema import ENRICHED_COLUMNS, PURCHASE_FIELDS, TEXT_FIELDS
@@ -36,7 +36,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """Position columns plus the ten declared fields, parsed permissively."""
     decoded = decode_messages(messages)
     parsed = decoded.withColumn("_p", parse_purchase(F.col("json_text")))
-    return parsed.select(*POSITION_COLUMNS, *[F.col(f"_p.{f}").alias(f) for f in PURCHASE_FIELDS])
+    fields = parsed.select(*POSITION_COLUMNS, "json_text", *[F.col(f"_p.{f}").alias(f) for f in PURCHASE_FIELDS])
+    numeric = {f: exact_text(F.col("json_text"), F.col(f), f) for f in ("price", "user_id", "purchase_id")}
+    return fields.withColumns(numeric).drop("json_text")
 
 
 def fill_unknown(df: DataFrame, columns=TEXT_FIELDS, value: str = UNKNOWN) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import day_date, day_key
 from tillroll.functions.money import mean_half_up, money, round_money
-from tillroll.schema import MARK_KEY, METRIC_COLUMNS
+from tillroll.schema import METRIC_COLUMNS
 
 DAY = ("year", "month", "day")
 
@@ -96,16 +96,6 @@ def next_mark(latest, current):
     return max(latest, current)
 
 
-def mark_frame(spark, mark) -> DataFrame:
-    return spark.createDataFrame([(MARK_KEY, mark)], "state_key string, last_date date")
-
-
-def upsert(existing: DataFrame, updates: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Every update row, plus existing rows whose key has no update, unchanged."""
-    keep = existing.join(updates.select(key).distinct(), key, "left_anti")
-    return keep.unionByName(updates.select(*existing.columns))
-
-
 def lookback_cutoff(mark, lookback_days: int = 0):
     if mark is None:
         return None

@@ -66,7 +66,8 @@ def publish(records: DataFrame, target: str, topic: str = "purchases", fmt: str
         writer = writer.option("path", batch)
         dest = batch
     last = None
-    for attempt in range(retries + 1):
+    # Kafka's producer retries each message itself; sending the table anew would repeat messages
+    for attempt in range(1 if fmt == "kafka" else retries + 1):
         try:
             writer.save()
             return dest

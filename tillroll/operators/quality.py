@@ -13,6 +13,7 @@ from tillroll.functions.messages import (
     field,
     is_number_type,
     number_text_is_integer,
+    exact_text,
     parse_purchase,
     variant_type,
     with_message_json,
@@ -91,7 +92,7 @@ def price_encodings(messages: DataFrame) -> DataFrame:
     cat = field(F.col("json"), "category")
     price = field(F.col("json"), "price")
     ptype = variant_type(price)
-    literal = parse_purchase(F.col("json_text"))["price"]
+    literal = exact_text(F.col("json_text"), parse_purchase(F.col("json_text"))["price"], "price")
     text = F.try_variant_get(price, "$", "string")
     numeric_text = (ptype == "STRING") & F.trim(text).rlike(PLAIN_DECIMAL)
     encoding = (

@@ -14,7 +14,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.messages import field, parse_purchase, raw_field
+from tillroll.functions.messages import exact_text, field, parse_purchase, raw_field
 from tillroll.functions.text import decode_utf8
 from tillroll.operators.offsets import next_batch, positions, unread
 from tillroll.schema import COMMIT_SCHEMA
@@ -27,7 +27,8 @@ ARCHIVE_COLUMNS = ("partition", "offset", "broker_time", "payload", "purchase_id
 def archive_rows(messages: DataFrame) -> DataFrame:
     """Messages as sent: position, broker time, payload text and the logged purchase id."""
     text = decode_utf8(F.col("value"))
-    pid = raw_field(field(F.try_parse_json(text), "purchase_id"), parse_purchase(text)["purchase_id"])
+    literal = exact_text(text, parse_purchase(text)["purchase_id"], "purchase_id")
+    pid = raw_field(field(F.try_parse_json(text), "purchase_id"), literal)
     return messages.select(
         "topic", "partition", "offset", F.col("timestamp").alias("broker_time"),
         text.alias("payload"), pid.alias("purchase_id"),
@@ -52,8 +53,8 @@ def drain(spark: SparkSession, messages: DataFrame, commits_path: str, archive_p
     newest = commits.where(F.col("group_id") == group).agg(F.max("committed_at")).first()[0]
     now = datetime.now(timezone.utc)
     if newest is not None:
-        newest = newest if newest.tzinfo else newest.replace(tzinfo=timezone.utc)
-        now = max(now, newest + timedelta(microseconds=1))
+        # Spark hands timestamps over in the process zone; astimezone() reads them so
+        now = max(now, newest.astimezone(timezone.utc) + timedelta(microseconds=1))
     new_commits = archived.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
     new_commits.select(
         F.lit(group).alias("group_id"), "topic", "partition", "committed_offset",

@@ -54,8 +54,8 @@ def write_mark(spark: SparkSession, state_path: str, mark: date, after=None) ->
     """Appends the new mark; its time is later than every earlier entry's."""
     now = datetime.now(timezone.utc)
     if after is not None:
-        previous = after if after.tzinfo else after.replace(tzinfo=timezone.utc)
-        now = max(now, previous + timedelta(microseconds=1))
+        # Spark hands timestamps over in the process zone; astimezone() reads them so
+        now = max(now, after.astimezone(timezone.utc) + timedelta(microseconds=1))
     row = [(MARK_KEY, mark, now)]
     spark.createDataFrame(row, STATE_SCHEMA).coalesce(1).write.mode("append").parquet(state_path)
 

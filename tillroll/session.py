@@ -2,8 +2,8 @@
 
 Jobs that write (lakes, sinks, state, checkpoints) put their output under the shared
 folder the cluster names in `spark.checkpoint.dir`, so every executor and a restarted
-driver can reach it. Only when a session has none (a local run) is a fresh
-temporary folder chosen and registered.
+driver can reach it. Only a local session may do without: it gets a fresh temporary
+folder. On a cluster a missing setting is an error, as executors share no local disk.
 """
 
 import tempfile
@@ -16,6 +16,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="tillroll-")
         sc.setCheckpointDir(current)
     return current.rstrip("/")
