@@ -11,6 +11,7 @@ import binascii
 import hashlib
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterable
 from typing import NamedTuple
 from urllib.parse import unquote_to_bytes
@@ -72,16 +73,25 @@ def as_text(data: bytes) -> str | None:
 
 
 def decoded_parts(text: str) -> Iterable[tuple[str, int, int]]:
-    """Each encoded part that decodes to readable text, with its place."""
+    """Each encoded part that decodes to readable text, with its place.
+
+    Base64 inside an escaped part is left to that part's own layer, where it is whole.
+    """
+    escaped = []
     if "%" in text:
         for m in URL.finditer(text):
             if found := as_text(unquote_to_bytes(m[0])):
-                yield found, *m.span()
+                escaped.append((*m.span(), found))
     if "\\u" in text:
         for m in UNICODE.finditer(text):
             plain = re.sub(r"\\u([0-9A-Fa-f]{4})", lambda x: chr(int(x[1], 16)), m[0])
-            yield plain.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace"), *m.span()
+            escaped.append((*m.span(), plain.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")))
+    escaped.sort()
+    yield from ((found, start, end) for start, end, found in escaped)
     for m in BASE64.finditer(text):
+        before = bisect_right(escaped, m.start(), key=lambda part: part[0])
+        if before and m.end() <= escaped[before - 1][1]:
+            continue
         packed = m[0].rstrip("=").translate({45: "+", 95: "/"})
         try:
             data = base64.b64decode(packed + "=" * (-len(packed) % 4))
