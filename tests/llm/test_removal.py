@@ -80,6 +80,20 @@ def test_near_duplicates_form_the_right_classes(spark):
                     label[a] = label[b] = min(label[a], label[b])
     assert {d: r.class_id for d, r in found.items()} == label
     assert len(set(label.values())) < len(label)
+    different = {frozenset(s) for s in sets.values()}
+    for d, own in sets.items():
+        links = sum(own != s and len(own & s) >= 0.8 * len(own | s) for s in different)
+        assert found[d].n_links == links
+
+
+def test_links_of_a_class_in_blocks_match_comparing_all(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 10)
+    words = [f"word{i}" for i in range(150)]
+    texts = [" ".join(f"new{i}" if j in (i, 2 * i) else w for j, w in enumerate(words)) for i in range(60)]
+    sets = [set(jaccard_join.n_grams(t.encode()).tolist()) for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.n_links for r in jaccard_join.near_duplicates(docs).collect()}
+    assert found == {i: sum(s is not o and len(s & o) >= 0.8 * len(s | o) for o in sets) for i, s in enumerate(sets)}
 
 
 def test_components_of_a_long_chain(spark):

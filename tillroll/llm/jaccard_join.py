@@ -3,11 +3,13 @@
 Texts are sets of word n-grams. Each repetition splits the sets on sampled n-grams: a set
 follows every n-gram whose random number lies below a bound set so that two similar sets
 share about one of them, and splits again inside each bucket so reached. Sets that meet at
-the end of a path are compared exactly. More repetitions raise the recall.
+the end of a path are compared exactly. More repetitions raise the recall. Links join sets to
+classes, and within each class all links are then counted block by block.
 """
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from zlib import crc32
 
 import numpy as np
@@ -22,6 +24,12 @@ N_GRAM = 5
 SIMILARITY = 0.8
 DEPTH = 2
 RECALL = 0.998
+#: Buckets of up to this many sets are compared all with all.
+SMALL_BUCKET = 16
+#: Sets in a block when the links of a large class are counted.
+BLOCK = 1024
+#: Cells of the matrix that counts shared n-grams; it bounds a task's memory.
+MATRIX_CELLS = 1 << 22
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -70,17 +78,20 @@ def paths(grams: np.ndarray, similarity: float, depth: int, runs: int) -> np.nda
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
-    """Pairs `a` < `b` of sets that met: every set with the first and the last of its bucket.
+    """Pairs `a` < `b` of sets that met.
 
-    Two anchors a bucket keep the number of pairs in proportion to the sets, however many near
-    copies meet, and each repetition deals the sets into other buckets.
+    In small buckets all sets are paired, in larger ones every set with the first and the last.
+    So the number of pairs stays in proportion to the sets, however many near copies meet, and
+    each repetition deals the sets into other buckets.
     """
     met = sets.select("id", F.explode("paths").alias("path"))
-    anchors = met.groupBy("path").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    pairs = met.join(anchors, "path").select("id", F.explode(F.array("first", "last")).alias("anchor"))
-    return (
-        pairs.where("id <> anchor").select(F.least("id", "anchor").alias("a"), F.greatest("id", "anchor").alias("b")).distinct()
-    )
+    buckets = met.groupBy("path").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"))
+    shared = met.join(buckets.where("first < last"), "path")
+    anchored = shared.select("id", F.explode(F.array("first", "last")).alias("other"))
+    small = shared.where(F.col("n").between(4, SMALL_BUCKET)).groupBy("path").agg(F.collect_list("id").alias("ids"))
+    paired = small.select(F.explode("ids").alias("id"), "ids").select("id", F.explode("ids").alias("other"))
+    pairs = anchored.union(paired.where("id < other")).where("id <> other")
+    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -103,18 +114,62 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return alike.join(left.select("a", "x"), "a").join(right.select("b", "y"), "b").mapInPandas(compare, "a long, b long")
 
 
-def near_duplicates(
-    docs: DataFrame, similarity: float = SIMILARITY, depth: int = DEPTH, recall: float = RECALL
-) -> DataFrame:
-    """`doc_id`, `class_id` and `n_links`, one row for each different id.
+def link_counts(grams: list[np.ndarray], blocks: np.ndarray, similarity: float) -> np.ndarray:
+    """How many of the other sets each set is similar to.
 
-    Documents belong to one class if links of at least the given similarity connect them;
-    `class_id` is the smallest id among them. `n_links` counts the verified links between the
-    document's text and different texts, as recorded: a large class is held together by links
-    to few of its members. Texts with equal n-grams are compared once. Texts without words,
-    null ones included, are alone in their class. If an id has several texts, its largest set
-    of n-grams counts. Null ids are left out.
+    If the sets come from two blocks, only pairs across them count.
     """
+    sizes = np.array([len(g) for g in grams])
+    owner = np.repeat(np.arange(len(grams)), sizes)
+    codes = np.concatenate(grams)
+    order = np.argsort(codes, kind="stable")
+    codes, owner = codes[order], owner[order]
+    new = np.append(True, codes[1:] != codes[:-1])
+    several = ~(new & np.append(new[1:], True))  # an n-gram of one set only adds to no overlap
+    column, owner = np.cumsum(new[several]) - 1, owner[several]
+    shared = np.zeros((len(grams), len(grams)))
+    width = max(1, MATRIX_CELLS // len(grams))
+    for start in range(0, column[-1] + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [start, start + width])
+        held = np.zeros((len(grams), column[b - 1] - start + 1), np.float32)
+        held[owner[a:b], column[a:b] - start] = 1
+        shared += held @ held.T
+    linked = shared >= similarity * (sizes[:, None] + sizes - shared)
+    np.fill_diagonal(linked, False)
+    if blocks.min() < blocks.max():
+        linked &= blocks[:, None] != blocks
+    return linked.sum(axis=1)
+
+
+def _degrees(members: DataFrame, similarity: float) -> DataFrame:
+    """`id` and `n_links` of sets (`id`, `component`, `grams`); similar sets share a component.
+
+    Large components are cut into blocks, and each pair of blocks is compared by itself, so no
+    task holds more than two blocks and no pair leaves its task.
+    """
+    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
+    own = F.pmod(F.xxhash64("id"), "n").cast("int")
+    dealt = (
+        members.join(blocks, "component")
+        .select("id", "component", "grams", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("other"))
+        .select("id", "grams", "own", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    )
+    task = ["component", "low", "high"]
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for pdf in batches for row in pdf.itertuples(index=False))
+        for _, group in groupby(rows, lambda r: (r.component, r.low, r.high)):
+            held = list(group)
+            grams = [np.frombuffer(r.grams, np.uint32) for r in held]
+            found = link_counts(grams, np.array([r.own for r in held]), similarity)
+            yield pd.DataFrame({"id": [r.id for r in held], "n_links": found})
+
+    counted = dealt.repartition(*task).sortWithinPartitions(*task).mapInPandas(count, "id long, n_links long")
+    return counted.groupBy("id").agg(F.sum("n_links").alias("n_links"))
+
+
+def _classes(docs: DataFrame, similarity: float, depth: int, recall: float) -> tuple[DataFrame, DataFrame]:
+    """`doc_id`, `class_id` and `id` (the first document with equal n-grams), and the linked sets."""
     runs = repetitions(similarity, depth, recall)
 
     def rows(batch: Iterable) -> Iterator[tuple]:
@@ -130,21 +185,38 @@ def near_duplicates(
     sets = scanned.where(F.length("grams") > 0).join(
         firsts.withColumnRenamed("id", "doc_id"), ["doc_id", "content"], "left_semi"
     ).select(F.col("doc_id").alias("id"), "grams", "paths")
-    links = _verified(_candidates(sets), sets.select("id", "grams"), similarity).checkpoint()
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
-    classes = firsts.join(degree, "id", "left").join(components(links).withColumnRenamed("node", "id"), "id", "left")
+    links = _verified(_candidates(sets), sets.select("id", "grams"), similarity)
+    linked = components(links).withColumnRenamed("node", "id")
     wordless = F.xxhash64(F.lit(b""), F.lit(1))
-    return ids.join(classes, "content").select(
+    classes = ids.join(firsts.join(linked, "id", "left"), "content").select(
         "doc_id",
         F.when(F.col("content") == wordless, F.col("doc_id")).otherwise(F.coalesce("component", "id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        "id",
+    )
+    return classes, linked.join(sets.select("id", "grams"), "id").dropDuplicates(["id"])
+
+
+def near_duplicates(
+    docs: DataFrame, similarity: float = SIMILARITY, depth: int = DEPTH, recall: float = RECALL
+) -> DataFrame:
+    """`doc_id`, `class_id` and `n_links`, one row for each different id.
+
+    Documents belong to one class if links of at least the given similarity connect them;
+    `class_id` is the smallest id among them. `n_links` counts the different texts of the class
+    that have the similarity with the document's own. Texts with equal n-grams count as one.
+    Texts without words, null ones included, are alone in their class. If an id has several
+    texts, its largest set of n-grams counts. Null ids are left out.
+    """
+    classes, members = _classes(docs, similarity, depth, recall)
+    return classes.join(_degrees(members, similarity), "id", "left").select(
+        "doc_id", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without those that nearly repeat one with a smaller id; null ids stay."""
-    repeated = near_duplicates(docs).where("class_id < doc_id").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti")
+    classes, _ = _classes(docs, SIMILARITY, DEPTH, RECALL)
+    return docs.join(classes.where("class_id < doc_id").select("doc_id"), "doc_id", "left_anti")
 
 
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
