@@ -8,6 +8,8 @@ integer arithmetic, so no intermediate rounding can move a result by a cent.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.text import price_parts
+
 MONEY = "decimal(20,2)"
 
 
@@ -17,8 +19,10 @@ def money(amount: Column) -> Column:
 
 
 def line_total(price: Column, quantity: Column) -> Column:
-    """List price times quantity, exact, rounded half-up to 2 places, as a double."""
-    return F.round(price * quantity.cast("decimal(10,0)"), 2).cast("double")
+    """Price text times quantity, exact, rounded half-up to 2 places, as a double."""
+    whole, fraction = price_parts(price)
+    count = quantity.cast("decimal(10,0)")
+    return (whole * count + F.round(fraction * count, 2)).cast("double")
 
 
 def jitter_factor(key: Column, seed: int = 0, low: float = 0.2, high: float = 2.0) -> Column:

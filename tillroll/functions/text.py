@@ -27,7 +27,14 @@ def parse_price(text: Column) -> Column:
     return F.when(trimmed.rlike(PLAIN_DECIMAL), trimmed.try_cast("double"))
 
 
-def parse_price_decimal(text: Column) -> Column:
-    """Price text as an exact decimal, for money arithmetic; non-numeric text is null."""
+def price_parts(text: Column) -> tuple[Column, Column]:
+    """Price text as two exact decimals, before and after the point; non-numeric text gives nulls.
+
+    They hold 26 digits before and 27 after the point, more than one decimal could beside a quantity.
+    """
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(PLAIN_DECIMAL), trimmed.try_cast("decimal(27,10)"))
+    plain = F.when(trimmed.rlike(PLAIN_DECIMAL), trimmed)
+    sign = F.when(plain.startswith("-"), "-").otherwise("")
+    decimals = F.when(plain.contains("."), F.substring_index(plain, ".", -1)).when(plain.isNotNull(), "0")
+    fraction = F.concat(sign, F.lit("0."), F.substring(decimals, 1, 27))
+    return F.substring_index(plain, ".", 1).try_cast("decimal(26,0)"), fraction.try_cast("decimal(27,27)")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import LOCAL_ZONE, calendar_columns, parse_instant
 from tillroll.functions.messages import exact_text, parse_purchase
 from tillroll.functions.money import jitter_price, line_total
-from tillroll.functions.text import decode_utf8, normalize_label, parse_price, parse_price_decimal
+from tillroll.functions.text import decode_utf8, normalize_label, parse_price
 from tillroll.schema import ENRICHED_COLUMNS, PURCHASE_FIELDS, TEXT_FIELDS
 
 UNKNOWN = "Unknown"
@@ -65,7 +65,6 @@ def enrich_parsed(
     cal = calendar_columns(F.col("event_time"), date_zone=date_zone, zone=zone)
     filled = fill_unknown(with_time.withColumns(cal))
     filled = filled.na.fill(UNKNOWN, subset=["month_string", "day_of_week"])
-    price_dec = parse_price_decimal(F.col("price"))
     list_price = parse_price(F.col("price"))
     enriched = filled.withColumns(
         {
@@ -75,7 +74,7 @@ def enrich_parsed(
             "category": normalize_label(F.col("category")),
             "list_price": list_price,
             "price": jitter_price(list_price, F.col("purchase_id"), jitter_seed),
-            "total_amount": line_total(price_dec, F.col("quantity")),
+            "total_amount": line_total(F.col("price"), F.col("quantity")),
         }
     )
     extra = [c for c in POSITION_COLUMNS if c in parsed.columns]

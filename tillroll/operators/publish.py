@@ -7,13 +7,16 @@ to five times; a folder publish replaces its own output on retry, so a retried r
 never leaves a message twice.
 """
 
+import argparse
 import time
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.schema import PURCHASE_FIELDS
+from tillroll.schema import MESSAGE_SCHEMA, PURCHASE_FIELDS
+from tillroll.sources import fs
+from tillroll.sources.tables import read_lake
 
 
 def encode_purchases(records: DataFrame) -> DataFrame:
@@ -37,13 +40,21 @@ def as_messages(records: DataFrame, topic: str) -> DataFrame:
     )
 
 
+def next_offset(spark: SparkSession, folder: str, fmt: str) -> int:
+    """The first offset above all those in a message folder."""
+    if not fs.list_children(spark, folder):
+        return 0
+    greatest = spark.read.schema(MESSAGE_SCHEMA).format(fmt).load(folder).agg(F.max("offset")).first()[0]
+    return 0 if greatest is None else greatest + 1
+
+
 def publish(records: DataFrame, target: str, topic: str = "purchases", fmt: str = "parquet",
             options: dict = None, retries: int = 5, backoff_seconds: float = 1.0) -> str:
     """Publishes every record as one message. Returns where the messages went.
 
     For a folder, each publish writes its own batch folder (overwritten on retry) with
-    the topic's columns, using Spark's task id as the partition and the row's position
-    in its task as the offset.
+    the topic's columns, using Spark's task id as the partition. Offsets rise within a partition and
+    start above those of earlier publishes, so no two messages share a position.
     """
     msgs = as_messages(records, topic)
     if fmt == "kafka":
@@ -52,13 +63,14 @@ def publish(records: DataFrame, target: str, topic: str = "purchases", fmt: str
         writer = msgs.select("key", "value").write.format("kafka").options(**opts)
         dest = opts.get("kafka.bootstrap.servers", "kafka")
     else:
+        start = next_offset(records.sparkSession, target, fmt)
         batch = f"{target.rstrip('/')}/batch={uuid.uuid4().hex[:12]}"
         laid_out = msgs.select(
             "key",
             "value",
             "topic",
             F.spark_partition_id().alias("partition"),
-            F.monotonically_increasing_id().alias("offset"),
+            (F.monotonically_increasing_id() + start).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
@@ -75,3 +87,24 @@ def publish(records: DataFrame, target: str, topic: str = "purchases", fmt: str
             last = exc
             time.sleep(backoff_seconds * (attempt + 1))
     raise last
+
+
+def main(argv=None) -> int:
+    """Standalone job: python -m tillroll.operators.publish --records ... --target ..."""
+    parser = argparse.ArgumentParser(description="Publish stored purchase rows as JSON messages.")
+    parser.add_argument("--records", required=True, help="purchase rows (Parquet lake)")
+    parser.add_argument("--target", default="", help="message folder; not needed for kafka")
+    parser.add_argument("--topic", default="purchases")
+    parser.add_argument("--format", default="parquet", help="kafka, or the message folder's file format")
+    parser.add_argument("--option", action="append", default=[], help="target option key=value (repeatable)")
+    args = parser.parse_args(argv)
+    if args.format != "kafka" and not args.target:
+        parser.error("--target is required for a message folder")
+    spark = SparkSession.builder.appName("purchase-publish").getOrCreate()
+    options = dict(o.split("=", 1) for o in args.option)
+    print(f"published to: {publish(read_lake(spark, args.records), args.target, args.topic, args.format, options)}")
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

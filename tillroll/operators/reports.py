@@ -145,12 +145,17 @@ def amount_quantiles(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def frequent_products(rows: DataFrame, threshold: float = 0.05) -> DataFrame:
-    """Products with at least `threshold` of all lines. Counts are exact (partial
-    aggregation holds one counter per product per task), so the reported line counts
-    carry no estimation error; N is a scalar subquery."""
-    counts = rows.groupBy("product").agg(F.count(F.lit(1)).alias("lines_estimate"))
-    n = rows.agg(F.count(F.lit(1))).scalar()
-    return counts.withColumn("total_lines", n).where(
-        F.col("lines_estimate").cast("double") >= F.lit(threshold) * F.col("total_lines")
+def frequent_products(rows: DataFrame, threshold: float = 0.05, tracked: int = 10_000) -> DataFrame:
+    """Products with about `threshold` of all lines or more, in one pass.
+
+    A sketch follows at most `tracked` products a task, so memory is bounded whatever the
+    number of products. Its counts err by far less than a tenth of the threshold, which is the
+    margin taken so that no product at the threshold is missed.
+    """
+    least = 0.9 * threshold
+    top = F.expr(f"approx_top_k(product, {int(1 / least) + 1}, {tracked})")
+    found = rows.agg(top.alias("top"), F.count("*").alias("total_lines"))
+    return (
+        found.select(F.inline("top").alias("product", "lines_estimate"), "total_lines")
+        .where(F.col("lines_estimate") >= least * F.col("total_lines"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import parse_instant
 from tillroll.functions.messages import exact_text, field, parse_purchase, raw_field
 from tillroll.functions.money import jitter_price, line_total
-from tillroll.functions.text import decode_utf8, parse_price, parse_price_decimal
+from tillroll.functions.text import decode_utf8, parse_price
 from tillroll.operators import enrich as E
 from tillroll.schema import ENRICHED_COLUMNS, LAKE_COLUMNS, PURCHASE_FIELDS
 from tillroll.sources.tables import read_lake, read_messages, table_path
@@ -109,7 +109,7 @@ def line_total_query(spark: SparkSession, folder: str) -> DataFrame:
     rows = parse_purchase_json(spark, folder)
     return rows.select(
         "partition", "offset", parse_price(F.col("price")).alias("list_price"), "quantity",
-        line_total(parse_price_decimal(F.col("price")), F.col("quantity")).alias("total_amount"),
+        line_total(F.col("price"), F.col("quantity")).alias("total_amount"),
     )
 
 
