@@ -68,10 +68,12 @@ def next_batch(unread_rows: DataFrame, max_messages: int) -> DataFrame:
 
 
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """Per committed group and stored partition: position, lag and whether it was reset."""
-    groups = commits.select("group_id", "topic").distinct()
-    bounds = partition_bounds(messages)
-    pairs = groups.join(bounds, "topic")
+    """Per group of the commit log and stored partition: position, lag and whether it was reset.
+
+    A group stands on every partition, also on topics where it never committed.
+    """
+    groups = commits.agg(F.collect_set(F.struct("group_id"))).scalar()  # as few as there are consumers
+    pairs = partition_bounds(messages).withColumn("groups", groups).select("*", F.inline("groups")).drop("groups")
     latest = latest_commits(commits)
     rows = pairs.join(latest, ["group_id", *PARTITION_KEY], "left").withColumn("position", position_column())
     return rows.select(

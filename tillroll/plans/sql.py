@@ -116,13 +116,13 @@ FROM purchase_messages m JOIN p USING (topic, partition) WHERE m."offset" >= p.p
 # Position, lag and reset per committed group and stored partition.
 CONSUMER_LAG_SQL = f"""
 WITH {_POSITIONS},
-g AS (SELECT DISTINCT group_id, topic FROM offset_commits)
+g AS (SELECT DISTINCT group_id FROM offset_commits)
 SELECT g.group_id, b.partition, b.earliest_offset, b.end_offset, c.committed,
        greatest(coalesce(c.committed, b.earliest_offset), b.earliest_offset) AS position,
        c.committed IS NULL OR c.committed < b.earliest_offset AS reset,
        greatest(b.end_offset - greatest(coalesce(c.committed, b.earliest_offset), b.earliest_offset), 0) AS lag,
        c.last_commit_at
-FROM g JOIN b USING (topic)
+FROM g CROSS JOIN b
 LEFT JOIN c ON c.group_id = g.group_id AND c.topic = b.topic AND c.partition = b.partition
 """
 
