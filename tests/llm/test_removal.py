@@ -112,6 +112,41 @@ def test_lines_that_differ_by_one_edit_repeat(spark):
     assert texts[1] == "own text " + "b" * 90 and texts[4] == rows[4][1] and texts[7] is None
 
 
+@pytest.mark.parametrize("small", [1, 16])
+def test_longer_lines_may_differ_by_more_edits(spark, monkeypatch, small):
+    monkeypatch.setattr(line_dedup, "SMALL_BUCKET", small)
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            above, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                above, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, above + (x != y))
+        return row[-1]
+
+    rng = random.Random(8)
+    lines = []
+    for length in (24, 47, 50, 73, 99, 122, 146, 200, 290, 400):
+        line = "".join(rng.choices("abcdefgh ", k=length - 2)) + "xy"
+        lines.append(line)
+        for edits in (1, 2, 3, 4, 5, 6, 6, 7):
+            changed = list(line)
+            for _ in range(edits):
+                at = rng.randrange(len(changed))
+                changed[at : at + rng.randint(0, 1)] = rng.choice(["", "z", "q"])
+            lines.append("".join(changed))
+    lines = list(dict.fromkeys(lines))
+    rng.shuffle(lines)
+    found = line_dedup.summary(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    expected = {
+        i
+        for i, line in enumerate(lines)
+        for other in lines[:i]
+        if line != other and distance(line, other) <= min(6, min(len(line), len(other)) // 24)
+    }
+    assert len(expected) > 30 and {r.doc_id for r in found if r.n_near} == expected
+
+
 @pytest.mark.parametrize(
     "operator",
     [

@@ -1,26 +1,29 @@
 """Near-duplicate lines by a segment-partition edit join.
 
-Lines count as equal if at most one edit turns one into the other. Cut a line into two
-segments and one of them is untouched by that edit; cut the touched one again, and so on.
-Each line is therefore indexed under what surrounds each of its parts, together with its
-length, and probes for lines one character longer with the cuts those would have. Lines that
-meet under a key differ within one part at most, which a banded bit-parallel edit distance
-verifies. Everything is built-in expressions.
+Lines count as equal if a few edits turn one into the other, more of them the longer the
+lines are. For up to k edits a line is indexed under k + 1 segments, half of them counted from
+its start and half from its end. On one of the two sides there are fewer edits than segments,
+so some segment there is untouched and has as many edits before it, seen from that end, as
+segments. It therefore moved by no more places than that, and the other line is looked up with
+those shifts only. Where many lines meet, the edits left for the line's other end split them
+again in the same way. Lines that meet are verified by a banded edit distance. Everything is
+built-in expressions.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.edit_distance import within_edits
 from tillroll.llm.texts import documents, small_side
 
-MOST_EDITS = 1
-#: Two segments, each cut in two again.
-PARTS = 4
-#: In shorter lines one edit may change the meaning, so only equal ones are duplicates.
-LEAST_CHARS = 24
+#: One edit is allowed for so many characters of the shorter line. In lines shorter than this
+#: one edit may change the meaning, so only equal ones are duplicates.
+CHARS_PER_EDIT = 24
+#: As many as it takes to replace a word or a date; more would change what a line says.
+MOST_EDITS = 6
 #: A document with a larger share of its text in repeated lines is a copy, not boilerplate.
 COPY_SHARE = 0.5
+#: Where more lines meet, they are split again before they are compared.
+SMALL_BUCKET = 16
 BROADCAST_ROWS = 500_000
 
 
@@ -32,50 +35,146 @@ def lines(docs: DataFrame) -> DataFrame:
     return split.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("code", F.xxhash64("line"))
 
 
-def _cuts(part: int, length: Column) -> tuple[Column, Column]:
-    """Where a part of a line of the given length starts and ends."""
-    return F.floor(length * part / PARTS).cast("int"), F.floor(length * (part + 1) / PARTS).cast("int")
+def _edits(length: Column) -> Column:
+    """How many edits may separate a line of this length from a longer one."""
+    return F.least(F.floor(length / CHARS_PER_EDIT), F.lit(MOST_EDITS)).cast("int")
 
 
-def _keys() -> Column:
-    """Hashes of what surrounds each part: first as the line is, then as if it lacked one character."""
-    found = []
-    for missing in (0, MOST_EDITS):
-        length = F.length("line") + missing
-        for part in range(PARTS):
-            start, end = _cuts(part, length)
-            outside = F.substring("line", F.lit(1), start), F.substring("line", end - missing + 1, F.length("line"))
-            found.append(F.xxhash64(F.lit(part), length, *outside))
-    return F.array(*found)
+def _level(length: Column) -> Column:
+    """The least length of the lines that are cut like one of this length."""
+    longest = CHARS_PER_EDIT * MOST_EDITS
+    return F.when(length >= 2 * longest, 2 * longest).otherwise(_edits(length) * CHARS_PER_EDIT)
 
 
-def _middle(at: Column) -> Column:
-    """The part that the key at a position of `_keys` leaves out."""
-    middles = []
-    for missing in (0, MOST_EDITS):
-        for part in range(PARTS):
-            start, end = _cuts(part, F.length("line") + missing)
-            middles.append(F.substring("line", start + 1, end - start - missing))
-    return F.get(F.array(*middles), at)
+def _places(sides: int) -> Column:
+    """`number` of each segment and the `shift` to look it up with.
 
+    With two sides, odd segments count from the line's end.
+    """
+    numbers = range(MOST_EDITS + 1)
+    shifts = [(number, shift) for number in numbers for shift in range(-(number // sides), number // sides + 1)]
+    return F.array(*(F.struct(F.lit(n).alias("number"), F.lit(s).alias("shift")) for n, s in shifts))
+
+
+def _ends() -> tuple[Column, Column]:
+    """`head` and `tail` of a line, as far as segments reach."""
+    reach = 2 * CHARS_PER_EDIT * MOST_EDITS
+    tail = F.when(F.length("line") > reach, F.substring("line", -reach, reach)).otherwise(F.col("line"))
+    return F.substring("line", 1, reach).alias("head"), tail.alias("tail")
+
+
+def _segment(from_end: Column, skipped: Column, size: Column) -> Column:
+    return F.when(from_end, F.substring("tail", -(skipped + size), size)).otherwise(F.substring("head", skipped + 1, size))
+
+
+def _keyed(found: DataFrame) -> DataFrame:
+    """`code`, `level`, `number` and `key` of each segment and shift; `own` marks the unshifted segments of the line's own level.
+
+    Each key is a row from the start, as code for all of them at once is too long to be compiled.
+    """
+    length = F.length("line")
+    shorter = F.greatest(length - MOST_EDITS, F.lit(CHARS_PER_EDIT))  # the shortest line that may be near
+    levels = found.where(length >= CHARS_PER_EDIT).select(
+        "code",
+        *_ends(),
+        _level(length).alias("longest"),
+        F.explode(F.array_distinct(F.array(_level(length), _level(shorter)))).alias("level"),
+    )
+    most = _edits(F.col("level"))
+    size = F.floor(F.col("level") / (most + 1)).cast("int")
+    skipped = size * F.floor(F.col("number") / 2).cast("int") + F.col("shift")
+    part = _segment(F.col("number") % 2 == 1, skipped, size)
+    return (
+        levels.select("*", F.inline(_places(2)))
+        .where(F.col("number") <= most)
+        .select(
+            "code",
+            "level",
+            "number",
+            F.xxhash64("number", "level", part).alias("key"),
+            ((F.col("level") == F.col("longest")) & (F.col("shift") == 0)).alias("own"),
+        )
+    )
+
+
+def _split(met: DataFrame, texts: DataFrame) -> DataFrame:
+    """`key`, `code`, `own` and `first` of lines that met, under keys that also cover their other end.
+
+    A segment with some edits before it leaves fewer for the end that its side doesn't reach, so
+    one segment more than those stands untouched there.
+    """
+    most = _edits(F.col("level"))
+    before = F.floor(F.col("met_number") / 2).cast("int")
+    from_start = F.col("met_number") % 2 == 0
+    sided = F.floor((most + F.when(from_start, 2).otherwise(1)) / 2).cast("int")  # segments on the side where they met
+    free = F.col("level") - sided * F.floor(F.col("level") / (most + 1)).cast("int")
+    size = F.floor(free / (most - before + 1)).cast("int")
+    part = _segment(from_start, size * F.col("number") + F.col("shift"), size)
+    return (
+        met.withColumnRenamed("number", "met_number")
+        .join(texts.select("code", *_ends()), "code")
+        .select("*", F.inline(_places(1)))
+        .where(F.col("number") <= most - before)
+        .select(F.xxhash64("key", "number", part).alias("key"), "code", (F.col("own") & (F.col("shift") == 0)).alias("own"), "first")
+        .groupBy("key", "code")
+        .agg(F.max("own").alias("own"), F.min("first").alias("first"))
+    )
+
+
+def _near(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The different `code`s of the pairs `code` and `other` whose lines are near each other."""
+    both = pairs.join(texts, "code").join(texts.toDF("other", "other_line"), "other")
+    most = _edits(F.least(F.length("line"), F.length("other_line")))
+    close = F.abs(F.length("line") - F.length("other_line")) <= most
+    return both.where(close & (F.call_function("levenshtein", "line", "other_line", most) >= 0)).select("code").distinct()
+
+
+def _near_earliest(met: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `code`s near the earliest line that they met."""
+    earliest = met.groupBy("key").agg(F.min(F.struct("first", "code")).getField("code").alias("other"))
+    return _near(met.join(earliest, "key").where("code <> other").select("code", "other").distinct(), texts)
+
+
+def near_lines(found: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The `code` of each line that is near a different one with an earlier first place.
 
-def near_lines(found: DataFrame) -> DataFrame:
-    """Hashes `a` and `b` of different lines that one edit turns into each other, from `lines`."""
-    keyed = found.where(F.length("line") >= LEAST_CHARS).select("code", "line", F.posexplode_outer(_keys()).alias("at", "key"))
+    `found` comes from `lines`, `firsts` has `code` and `first`. Lines that meet are compared
+    with the earliest among them; only those that are not near it are compared with the others.
+    """
+    keyed = _keyed(found)
     shared = (
-        keyed.groupBy("key").agg(F.min("code").alias("least"), F.max("code").alias("most")).where("least < most").select("key")
+        keyed.groupBy("key")
+        .agg(F.min("code").alias("least"), F.max("code").alias("most"), F.max("own").alias("indexed"))
+        .where("least < most and indexed")
+        .select("key")
     )
     met = (
         keyed.join(small_side(shared.checkpoint(), BROADCAST_ROWS), "key")
-        .select("key", "code", (F.col("at") >= PARTS).alias("probe"), _middle(F.col("at")).alias("middle"))
-        .distinct()
+        .groupBy("key", "code")
+        .agg(F.max("own").alias("own"), F.min("level").alias("level"), F.min("number").alias("number"))
+        .join(firsts.select("code", "first"), "code")
+        .checkpoint()
+    )
+    texts = (
+        found.select("code", "line")
+        .join(small_side(met.select("code").distinct().checkpoint(), BROADCAST_ROWS), "code", "left_semi")
+        .dropDuplicates(["code"])
         .checkpoint()
     )
-    other = met.select("key", *(F.col(c).alias(f"other_{c}") for c in ("code", "probe", "middle")))
-    # an indexed line meets others of its length once, and probing lines that are one shorter
-    pairs = met.where("not probe").join(other, "key").where((F.col("code") < F.col("other_code")) | F.col("other_probe"))
-    alike = pairs.where("code <> other_code").where(within_edits(F.col("middle"), F.col("other_middle"), MOST_EDITS))
-    return alike.select(F.least("code", "other_code").alias("a"), F.greatest("code", "other_code").alias("b")).distinct()
+    near = _near_earliest(met, texts).checkpoint()
+    crowded = met.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > SMALL_BUCKET).select("key").checkpoint()
+    few = met.join(crowded, "key", "left_anti").select("key", "code", "own", "first")
+    dealt = few.union(_split(met.join(crowded, "key"), texts)).checkpoint()
+    near = near.union(_near_earliest(dealt, texts)).distinct().checkpoint()
+    others = dealt.select("key", *(F.col(c).alias(f"other_{c}") for c in ("code", "own", "first")))
+    rest = (
+        dealt.join(near, "code", "left_anti")
+        .join(others, "key")
+        .where("other_first < first and (own or other_own)")
+        .select("code", F.col("other_code").alias("other"))
+        .distinct()
+    )
+    return near.union(_near(rest, texts))
 
 
 def repeated_lines(found: DataFrame) -> DataFrame:
@@ -85,16 +184,7 @@ def repeated_lines(found: DataFrame) -> DataFrame:
     """
     place = F.struct("doc_id", "line_no")
     firsts = found.groupBy("code").agg(F.min(place).alias("first"), F.count("*").alias("n")).checkpoint()
-    links = near_lines(found)
-    both = links.union(links.select("b", "a")).toDF("code", "other")
-    first_of = firsts.select("code", "first")
-    later = (
-        both.join(first_of, "code")
-        .join(first_of.toDF("other", "other_first"), "other")
-        .where("other_first < first")
-        .select("code", F.lit(True).alias("near"))
-        .distinct()
-    )
+    later = near_lines(found, firsts).select("code", F.lit(True).alias("near"))
     return (
         firsts.join(later, "code", "left")
         .where("n > 1 or near")
@@ -119,7 +209,7 @@ def judged_lines(docs: DataFrame) -> DataFrame:
 def summary(docs: DataFrame) -> DataFrame:
     """One row per different id: its lines with a word, how many repeat an earlier line, and how.
 
-    `n_near` of the `n_repeated` lines equal no earlier line but for one edit. `is_copy` marks
+    `n_near` of the `n_repeated` lines equal no earlier line but for a few edits. `is_copy` marks
     documents with more than half their characters in repeated lines. Null ids are left out;
     null and empty texts have no lines; rows that repeat an id count together.
     """
