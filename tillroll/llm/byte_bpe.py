@@ -33,7 +33,7 @@ LONG_PIECE = 100
 
 
 class Vocabulary:
-    """Tokens by rank, with the pair of tokens that merges into each."""
+    """Tokens by rank, and which of them may stand side by side."""
 
     def __init__(self, rank_file: bytes):
         rows = (line.split() for line in rank_file.splitlines() if line)
@@ -43,43 +43,26 @@ class Vocabulary:
             self.tokens[rank] = token
         self.longest = max(map(len, self.ranks))
         self.fits = lru_cache(REMEMBERED)(self.may_follow)
-        self.parts: list[tuple[int, int]] = [(r, r) for r in range(len(self.tokens))]
-        self.merged: dict[tuple[int, int], int] = {}
-        for rank, token in enumerate(self.tokens):
-            for cut in range(len(token) - 1, 0, -1):
-                left, right = self.ranks.get(token[:cut], rank), self.ranks.get(token[cut:], rank)
-                if left < rank and right < rank and self.may_follow(left, right):
-                    self.parts[rank] = (left, right)
-                    self.merged[left, right] = rank
-                    break
 
     def may_follow(self, left: int, right: int) -> bool:
-        """Whether BPE can leave `left` and `right` side by side.
+        """Whether `right` may stand behind `left`: merging their joined bytes gives back these two.
 
-        It can't if, at some time while both were being merged, the parts that touched made
-        up a token due before the merges that formed them.
+        Merging joins the neighbours that form the lowest rank, again and again, until none form
+        a token. The answer is no as soon as a merge crosses the seam between the two.
         """
-        due = len(self.tokens)
-        while True:
-            if self.merged.get((left, right), due) < due:
+        data, seam = self.tokens[left] + self.tokens[right], len(self.tokens[left])
+        parts, unknown = [data[i : i + 1] for i in range(len(data))], len(self.tokens)
+        ranks = [self.ranks.get(a + b, unknown) for a, b in zip(parts, parts[1:])]
+        while ranks and (lowest := min(ranks)) < unknown:
+            at = ranks.index(lowest)
+            if at + 1 == seam:
                 return False
-            # undo the later of the two merges and look at what touched before it
-            if left > right:
-                due, left = left, self.parts[left][1]
-                if left != due:
-                    continue
-                due = right + 1
-                right = self.parts[right][0]
-                if right + 1 == due:
-                    return True
-            else:
-                due, right = right + 1, self.parts[right][0]
-                if right + 1 != due:
-                    continue
-                due = left
-                left = self.parts[left][1]
-                if left == due:
-                    return True
+            seam -= at + 1 < seam
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            for i in range(max(0, at - 1), min(at + 1, len(ranks))):
+                ranks[i] = self.ranks.get(parts[i] + parts[i + 1], unknown)
+        return len(parts) == 2
 
 
 class Prefixes:
