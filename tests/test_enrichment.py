@@ -93,7 +93,7 @@ def test_labels(spark):
     names = ["x-Ray tube", "USB hub", "SmartTV", None, "", " Desk lamp\t", "istanbul \u0130znik tile", "a  b "]
     rows = sorted(enrich_messages(messages(spark, [msg(product=n) for n in names])).collect(), key=lambda r: r.offset)
     assert [r.product for r in rows] == [
-        "X-ray Tube", "Usb Hub", "Smarttv", "Unknown", "", "Desk Lamp\t", "Istanbul I\u0307znik Tile", "A  B",
+        "X-ray Tube", "Usb Hub", "Smarttv", "Unknown", "", "Desk Lamp\t", "Istanbul \u0130znik Tile", "A  B",
     ]
 
 
@@ -112,6 +112,9 @@ MALFORMED = [
     (b"[{\"a\":1}]", "not_object"),
     (b"null", "not_object"),
     (b"42", "not_object"),
+    (b'"{}"', "not_object"),
+    (b'{"purchase_id": "x"} behind', "not_json"),
+    (b'{"purchase_id": "x"}}', "not_json"),
 ]
 
 

@@ -16,6 +16,9 @@ CASES = [
     ("sales_by_device_payment", R.sales_by_device_payment, S.SALES_BY_DEVICE_PAYMENT_SQL),
     ("hourly_sales_local", R.hourly_sales_local, S.HOURLY_SALES_LOCAL_SQL),
     ("top_buyers", R.top_buyers, S.TOP_BUYERS_SQL),
+    ("revenue_by_payment_month", R.revenue_by_payment_month, S.REVENUE_BY_PAYMENT_MONTH_SQL),
+    ("products_bought_together", R.bought_together, S.BOUGHT_TOGETHER_SQL),
+    ("buyer_cohort_retention", R.cohort_retention, S.COHORT_RETENTION_SQL),
 ]
 
 

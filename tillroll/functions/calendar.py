@@ -106,3 +106,8 @@ def day_date(year: Column, month: Column, day: Column) -> Column:
 def day_key(year: Column, month: Column, day: Column) -> Column:
     """Zero-padded YYYY-MM-DD document key of a day; null when the parts name no date."""
     return day_date(year, month, day).cast("string")
+
+
+def month_key(year: Column, month: Column) -> Column:
+    """Zero-padded YYYY-MM key of a month."""
+    return F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"), F.lpad(month.cast("string"), 2, "0"))

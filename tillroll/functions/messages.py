@@ -15,22 +15,38 @@ from tillroll.functions.text import decode_utf8
 from tillroll.schema import PURCHASE_SCHEMA
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_whole(text: Column, kind: str) -> Column:
+    """The text as a JSON value of type `kind`; null unless all of it is one valid value.
+
+    Spark's parser stops behind the first value. Inside an object that has one more key, text
+    behind the value breaks the object or hides that key.
+    """
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"end":true}'))
+    parsed = F.from_json(wrapped, f"value {kind}, end boolean", STRICT)
+    return F.get(F.filter(F.array(parsed), lambda p: p["end"]), F.lit(0))["value"]
+
+
 def parse_purchase(text: Column) -> Column:
     """Struct of the ten declared fields; all null when the text is not an object.
 
-    Only standard JSON counts: no single quotes, no NaN or Infinity.
+    Only standard JSON counts: no single quotes, no NaN or Infinity, nothing behind the object.
     """
-    return F.from_json(text, PURCHASE_SCHEMA, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return parse_whole(text, PURCHASE_SCHEMA.simpleString())
 
 
 def exact_text(text: Column, parsed: Column, name: str) -> Column:
-    """A parsed text field with large and small numbers as plain decimals.
+    """A parsed text field with a number as the message writes it.
 
-    The typed parse renders a JSON float with an exponent when it is large or small;
-    the schemaless parse keeps its decimal digits. Only such values are parsed again.
+    The typed parse renders numbers with a fraction or an exponent anew (150.10 as 150.1). Their
+    text is looked up behind the key, which objects within the message may have too: the one
+    with the parsed value counts.
     """
-    plain = F.try_variant_get(F.try_parse_json(text), f"$.{name}", "string")
-    return F.when(parsed.rlike(r"^-?[0-9.]+E-?[0-9]+\z"), F.coalesce(plain, parsed)).otherwise(parsed)
+    sent = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(sent, lambda number: number.try_cast("double") == parsed.try_cast("double"))
+    return F.when(parsed.rlike(r"^-?[0-9]+[.E][0-9.E+-]*\z"), F.coalesce(F.get(same, F.lit(0)), parsed)).otherwise(parsed)
 
 
 def parse_variant(text: Column) -> Column:
@@ -53,14 +69,20 @@ def field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-def malformed_reason(value: Column, text: Column, parsed: Column) -> Column:
+def is_object(text: Column) -> Column:
+    """Whether the text is one JSON object, with nothing but white space around it."""
+    return F.coalesce(parse_whole(text, "struct<purchase_id:string>").isNotNull(), F.lit(False))
+
+
+def malformed_reason(value: Column, text: Column) -> Column:
     """Why a message cannot yield a purchase record, or null when it is an object."""
     return (
         F.when(value.isNull(), F.lit("null_value"))
         .when(F.length(value) == 0, F.lit("empty"))
         .when(~F.is_valid_utf8(value.cast("string")), F.lit("invalid_utf8"))
-        .when(parsed.isNull(), F.lit("not_json"))
-        .when(variant_type(parsed) != "OBJECT", F.lit("not_object"))
+        .when(is_object(text), None)
+        .when((parse_whole(text, "string").isNotNull()) | (F.trim(text) == "null"), F.lit("not_object"))
+        .otherwise(F.lit("not_json"))
     )
 
 
@@ -70,7 +92,7 @@ def with_message_json(messages):
     return (
         messages.withColumn("json_text", text)
         .withColumn("json", parse_variant(F.col("json_text")))
-        .withColumn("reason", malformed_reason(F.col("value"), F.col("json_text"), F.col("json")))
+        .withColumn("reason", malformed_reason(F.col("value"), F.col("json_text")))
     )
 
 

@@ -8,9 +8,9 @@ integer arithmetic, so no intermediate rounding can move a result by a cent.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import price_parts
+from tillroll.functions.text import parse_price, price_parts
 
-MONEY = "decimal(20,2)"
+MONEY = "decimal(28,2)"
 
 
 def money(amount: Column) -> Column:
@@ -19,10 +19,15 @@ def money(amount: Column) -> Column:
 
 
 def line_total(price: Column, quantity: Column) -> Column:
-    """Price text times quantity, exact, rounded half-up to 2 places, as a double."""
+    """Price text times quantity, exact, rounded half-up to 2 places, as a double.
+
+    Prices with more than 26 digits before the point are multiplied as doubles, whose spacing
+    there is far above a cent.
+    """
     whole, fraction = price_parts(price)
     count = quantity.cast("decimal(10,0)")
-    return (whole * count + F.round(fraction * count, 2)).cast("double")
+    exact = (whole * count + F.round(fraction * count, 2)).cast("double")
+    return F.coalesce(exact, parse_price(price) * quantity)
 
 
 def jitter_factor(key: Column, seed: int = 0, low: float = 0.2, high: float = 2.0) -> Column:

@@ -15,10 +15,10 @@ def decode_utf8(value: Column) -> Column:
 def normalize_label(label: Column) -> Column:
     """Word-wise title case with outer spaces trimmed.
 
-    The whole label is lower-cased first, so a word-initial dotted capital I maps like
-    any other letter; tabs, punctuation and inner spaces are kept where they are.
+    A word's first letter keeps its accents and dots; tabs, punctuation and inner spaces are
+    kept where they are.
     """
-    return F.trim(F.initcap(F.lower(label)))
+    return F.trim(F.initcap(label))
 
 
 def parse_price(text: Column) -> Column:

@@ -14,7 +14,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import day_date, day_key
+from tillroll.functions.calendar import day_date, day_key, month_key
 from tillroll.functions.money import mean_half_up, money, round_money
 from tillroll.schema import METRIC_COLUMNS
 
@@ -58,8 +58,7 @@ def daily_metrics(rows: DataFrame) -> DataFrame:
 def monthly_metrics(rows: DataFrame) -> DataFrame:
     """The six metrics per calendar month, distinct counts taken over the whole month."""
     out = finish_metrics(dated(rows).groupBy("year", "month").agg(*metric_aggregates()))
-    key = F.concat_ws("-", F.lpad(F.col("year").cast("string"), 4, "0"), F.lpad(F.col("month").cast("string"), 2, "0"))
-    return out.withColumn("month_key", key).select(
+    return out.withColumn("month_key", month_key(F.col("year"), F.col("month"))).select(
         "month_key", "year", "month", "total_revenue", "average_revenue", "total_quantity",
         "average_quantity", "orders_count", "distinct_users",
     )

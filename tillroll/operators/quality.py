@@ -221,3 +221,11 @@ def gaps(arrivals: DataFrame, min_gap_seconds: int = 300, time_col: str = "times
     return steps.where(F.col("gap_start").isNotNull() & (length >= F.lit(min_gap_seconds * _MICROS))).select(
         "gap_start", "gap_end", F.floor(length / F.lit(_MICROS)).cast("long").alias("gap_seconds")
     )
+
+
+def hourly_volume(messages: DataFrame) -> DataFrame:
+    """Messages and malformed ones per UTC hour of arrival."""
+    hour = F.timestamp_micros(F.floor(F.unix_micros("broker_time") / 3_600_000_000) * 3_600_000_000)
+    return classified(messages).groupBy(hour.alias("hour_start")).agg(
+        F.count("*").alias("messages"), F.count("reason").alias("malformed")
+    )

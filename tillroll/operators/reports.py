@@ -11,7 +11,7 @@ sketches whose error is far inside the stated tolerance.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import day_date, day_key, weekday_name
+from tillroll.functions.calendar import day_date, day_key, month_key, weekday_name
 from tillroll.functions.money import mean_half_up, money, ratio_half_up, round_money
 from tillroll.operators.metrics import dated
 
@@ -91,10 +91,11 @@ def top_products_by_month(rows: DataFrame, k: int = 10) -> DataFrame:
 def top_buyers(rows: DataFrame, k: int = 20) -> DataFrame:
     """Top-k buyers by revenue with their share of all buyers' revenue.
 
-    The total is a scalar subquery over the per-buyer totals, computed once.
+    Ranking and total both come from the per-buyer sums, which are checkpointed so that the
+    purchases are read once.
     """
     kept = rows.where(F.col("user_id") != "Unknown")
-    per_buyer = kept.groupBy("user_id").agg(revenue().alias("_rev"), F.count_distinct("purchase_id").alias("orders"))
+    per_buyer = kept.groupBy("user_id").agg(revenue().alias("_rev"), F.count_distinct("purchase_id").alias("orders")).checkpoint()
     total = per_buyer.agg(F.sum("_rev").alias("t"))
     top = per_buyer.orderBy(F.col("_rev").desc_nulls_last(), F.col("user_id").asc()).limit(k)
     w = Window.orderBy(F.col("_rev").desc_nulls_last(), F.col("user_id").asc())
@@ -159,3 +160,44 @@ def frequent_products(rows: DataFrame, threshold: float = 0.05, tracked: int = 1
         found.select(F.inline("top").alias("product", "lines_estimate"), "total_lines")
         .where(F.col("lines_estimate") >= least * F.col("total_lines"))
     )
+
+
+def revenue_by_payment_month(rows: DataFrame) -> DataFrame:
+    month = month_key(F.col("year"), F.col("month"))
+    return dated(rows).groupBy(month.alias("month_key"), "payment_method").agg(
+        round_money(revenue()).alias("revenue"), F.count_distinct("purchase_id").alias("orders")
+    )
+
+
+def bought_together(rows: DataFrame) -> DataFrame:
+    """Pairs of products that a buyer purchased on one day, and how far that exceeds chance.
+
+    Purchases are reduced to different (buyer, day, product) rows first. A basket's products are
+    then joined with each other, so the work grows with what buyers combine and at most with the
+    square of the catalogue for one buyer's day, not with repeated purchases.
+    """
+    basket = ["user_id", "year", "month", "day"]
+    kept = dated(rows).where((F.col("user_id") != "Unknown") & (F.col("product") != "Unknown"))
+    held = kept.select(*basket, "product").distinct().checkpoint()
+    counts = held.groupBy("product").agg(F.count("*").alias("n"))
+    total = held.agg(F.count_distinct(*basket)).scalar()
+    first, second = held.withColumnRenamed("product", "product_a"), held.withColumnRenamed("product", "product_b")
+    pairs = first.join(second, basket).where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("baskets"))
+    both = pairs.join(counts.toDF("product_a", "baskets_a"), "product_a").join(counts.toDF("product_b", "baskets_b"), "product_b")
+    lift = F.col("baskets").cast("double") * total / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    return both.select("product_a", "product_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))
+
+
+def cohort_retention(rows: DataFrame) -> DataFrame:
+    """How many buyers of each first week purchased again in the weeks after it.
+
+    A buyer's purchases shrink to the set of weeks with one, before and after the shuffle.
+    """
+    week = F.trunc(day_date(F.col("year"), F.col("month"), F.col("day")), "week")
+    kept = rows.where(F.col("user_id") != "Unknown").withColumn("week", week).where("week is not null")
+    weeks = kept.groupBy("user_id").agg(F.collect_set("week").alias("weeks"))
+    visits = weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    later = F.floor(F.date_diff("week", "cohort_week") / 7).cast("int")
+    counted = visits.groupBy("cohort_week", later.alias("weeks_later")).agg(F.count("*").alias("buyers"))
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("buyers"))).over(Window.partitionBy("cohort_week"))
+    return counted.withColumn("cohort_size", size).withColumn("retention", F.col("buyers") / F.col("cohort_size"))

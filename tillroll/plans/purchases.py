@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import parse_instant
-from tillroll.functions.messages import exact_text, field, parse_purchase, raw_field
+from tillroll.functions.messages import exact_text, field, is_object, parse_purchase, raw_field
 from tillroll.functions.money import jitter_price, line_total
 from tillroll.functions.text import decode_utf8, parse_price
 from tillroll.operators import enrich as E
@@ -123,7 +123,7 @@ def raw_field_lookup(spark: SparkSession, folder: str, name: str = "purchase_id"
     text = decode_utf8(F.col("value"))
     known = name in PURCHASE_FIELDS
     literal = exact_text(text, parse_purchase(text)[name].cast("string"), name) if known else F.get_json_object(text, f"$.{name}")
-    v = field(F.try_parse_json(text), name)
+    v = F.when(is_object(text), field(F.try_parse_json(text), name))
     return m.select("partition", "offset", raw_field(v, literal, default).alias(name))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import metrics as M
 from tillroll.operators import reports as R
 from tillroll.plans.purchases import landed
+from tillroll.session import shared_dir
 
 
 def revenue_by_category_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +35,7 @@ def top_products_by_revenue(spark: SparkSession, folder: str, k: int = 10) -> Da
 
 
 def top_buyers(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    shared_dir(spark)  # holds the checkpoint
     return R.top_buyers(landed(spark, folder), k)
 
 
@@ -57,3 +59,16 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, folder: str, threshold: float = 0.05) -> DataFrame:
     return R.frequent_products(landed(spark, folder), threshold)
+
+
+def revenue_by_payment_month(spark: SparkSession, folder: str) -> DataFrame:
+    return R.revenue_by_payment_month(landed(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)  # holds the checkpoint
+    return R.bought_together(landed(spark, folder))
+
+
+def buyer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return R.cohort_retention(landed(spark, folder))

@@ -220,3 +220,38 @@ SELECT CAST(rank AS INTEGER) AS rank, user_id, CAST(rev AS DOUBLE) AS revenue, o
             // (2 * CAST(total * 100 AS HUGEINT)) AS DOUBLE) / 10000 AS share
 FROM r, t WHERE rank <= 20
 """
+
+# Over the landed purchases, as a view named `landed`.
+REVENUE_BY_PAYMENT_MONTH_SQL = """
+SELECT printf('%04d-%02d', year, month) AS month_key, payment_method,
+       CAST(sum(CAST(total_amount AS DECIMAL(28,2))) AS DOUBLE) AS revenue, count(DISTINCT purchase_id) AS orders
+FROM landed WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
+GROUP BY ALL
+"""
+
+BOUGHT_TOGETHER_SQL = """
+WITH held AS (
+  SELECT DISTINCT user_id, year, month, day, product FROM landed
+  WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL AND user_id <> 'Unknown' AND product <> 'Unknown'
+), n AS (SELECT product, count(*) AS n FROM held GROUP BY product),
+total AS (SELECT count(*) AS t FROM (SELECT DISTINCT user_id, year, month, day FROM held))
+SELECT a.product AS product_a, b.product AS product_b, count(*) AS baskets, any_value(na.n) AS baskets_a,
+       any_value(nb.n) AS baskets_b,
+       CAST(count(*) AS DOUBLE) * any_value(t) / (CAST(any_value(na.n) AS DOUBLE) * any_value(nb.n)) AS lift
+FROM held a JOIN held b USING (user_id, year, month, day) JOIN n na ON na.product = a.product
+JOIN n nb ON nb.product = b.product CROSS JOIN total
+WHERE a.product < b.product
+GROUP BY a.product, b.product
+"""
+
+COHORT_RETENTION_SQL = """
+WITH weeks AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', make_date(year, month, day)) AS DATE) AS week
+  FROM landed WHERE user_id <> 'Unknown' AND year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
+), firsts AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM firsts GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_later, count(*) AS buyers,
+       any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS retention
+FROM weeks JOIN firsts USING (user_id) JOIN sizes USING (cohort_week)
+GROUP BY cohort_week, week
+"""
