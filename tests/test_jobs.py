@@ -15,6 +15,7 @@ from tillroll.operators.metrics import daily_metrics
 from tillroll.plans import daily, rollup
 from tillroll.plans.drain import drain
 from tillroll.plans.purchases import enrich_purchase_batch, lake
+from tillroll.sources.topic import StoredTopic
 from tillroll.schema import COMMIT_SCHEMA, HEARTBEAT_SCHEMA, MARK_KEY, MESSAGE_SCHEMA, STATE_SCHEMA
 from tillroll.streaming import jobs
 
@@ -35,7 +36,7 @@ def test_successive_drains_neither_overlap_nor_skip(spark):
     spark.createDataFrame([], COMMIT_SCHEMA).write.parquet(f"{d}/commits")
     seen, sizes = [], []
     for run in range(4):
-        got = drain(spark, m, f"{d}/commits", f"{d}/archive", max_messages=200, run=str(run)).collect()
+        got = drain(spark, StoredTopic(m), f"{d}/commits", f"{d}/archive", max_messages=200, run=str(run)).collect()
         sizes.append(len(got))
         seen.extend((r.partition, r.offset) for r in got)
     assert sizes == [200, 200, 50, 0]
@@ -47,9 +48,9 @@ def test_drain_starts_at_oldest_stored_offset_when_commit_expired(spark):
     m = spark.createDataFrame([(None, b"{}", "t", 0, o, t, 0) for o in range(100, 110)], MESSAGE_SCHEMA)
     d = work()
     spark.createDataFrame([("raw-archive-drain", "t", 0, 5, t, None)], COMMIT_SCHEMA).write.parquet(f"{d}/c")
-    got = sorted(r.offset for r in drain(spark, m, f"{d}/c", f"{d}/a", max_messages=3, run="1").collect())
+    got = sorted(r.offset for r in drain(spark, StoredTopic(m), f"{d}/c", f"{d}/a", max_messages=3, run="1").collect())
     assert got == [100, 101, 102]
-    assert drain(spark, m, f"{d}/c", f"{d}/a", max_messages=3, run="2").agg(F.min("offset")).first()[0] == 103
+    assert drain(spark, StoredTopic(m), f"{d}/c", f"{d}/a", max_messages=3, run="2").agg(F.min("offset")).first()[0] == 103
 
 
 def _state(spark, mark):

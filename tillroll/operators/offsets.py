@@ -11,7 +11,10 @@ are broadcast to the messages, so a partition holding a large share of the messa
 is never gathered into one task by a shuffle join.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PARTITION_KEY = ["topic", "partition"]
@@ -41,14 +44,14 @@ def position_column() -> F.Column:
     return F.greatest(F.coalesce(F.col("committed"), F.col("earliest_offset")), F.col("earliest_offset"))
 
 
-def positions(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
-    """Where `group` stands on every stored partition: bounds, commit and position."""
+def stands(bounds: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+    """Where `group` stands on every partition of `bounds`: bounds, commit and position."""
     latest = latest_commits(commits, group).drop("group_id")
-    return (
-        partition_bounds(messages)
-        .join(latest, PARTITION_KEY, "left")
-        .withColumn("position", position_column())
-    )
+    return bounds.join(latest, PARTITION_KEY, "left").withColumn("position", position_column())
+
+
+def positions(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+    return stands(partition_bounds(messages), commits, group)
 
 
 def unread(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
@@ -57,14 +60,50 @@ def unread(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     return messages.join(F.broadcast(pos), PARTITION_KEY).where(F.col("offset") >= F.col("position"))
 
 
-def next_batch(unread_rows: DataFrame, max_messages: int) -> DataFrame:
-    """The next `max_messages` unread messages, oldest first within each partition.
+class OffsetRange(NamedTuple):
+    """Messages of one topic partition, from `start` up to but not including `end`."""
+
+    topic: str
+    partition: int
+    start: int
+    end: int
+
+
+def plan_ranges(standing: DataFrame, most: int | None = None) -> list[OffsetRange]:
+    """What one run reads from each partition, planned from positions alone.
 
-    Ordering by distance from the position, then partition, takes a gap-free prefix of
-    every partition and spreads the batch across partitions. Each task keeps only its
-    own best `max_messages` rows before the final merge.
+    `standing` holds one row for each topic partition (see `stands`). With `most`, every
+    partition gives the same number of messages as far as it has them, and the first ones
+    give what is left over. Offsets that a partition skips count as messages.
     """
-    return unread_rows.orderBy(F.col("offset") - F.col("position"), "partition", "topic").limit(max_messages)
+    rows = sorted(map(tuple, standing.where("position < end_offset").select(*PARTITION_KEY, "position", "end_offset").collect()))
+    unread = sorted(end - start for *_, start, end in rows)
+    share, left = unread[-1] if rows else 0, 0
+    if most is not None and sum(unread) > most:
+        left = most
+        for done, n in enumerate(unread):
+            share, over = divmod(left, len(unread) - done)
+            if n > share:
+                left = over
+                break
+            left -= n
+    planned = []
+    for topic, partition, start, end in rows:
+        taken = min(end - start, share)
+        if start + taken < end and left:
+            taken, left = taken + 1, left - 1
+        if taken:
+            planned.append(OffsetRange(topic, partition, start, start + taken))
+    return planned
+
+
+def within(ranges: list[OffsetRange]) -> Column:
+    """Whether a message lies in one of the ranges; their bounds are literals that reach the scan."""
+    tests = [
+        (F.col("topic") == r.topic) & (F.col("partition") == r.partition) & (F.col("offset") >= r.start) & (F.col("offset") < r.end)
+        for r in ranges
+    ]
+    return reduce(Column.__or__, tests, F.lit(False))
 
 
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:

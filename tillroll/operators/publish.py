@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schema import MESSAGE_SCHEMA, PURCHASE_FIELDS
+from tillroll.session import new_work_dir
 from tillroll.sources import fs
 from tillroll.sources.tables import read_lake
 
@@ -40,53 +41,72 @@ def as_messages(records: DataFrame, topic: str) -> DataFrame:
     )
 
 
-def next_offset(spark: SparkSession, folder: str, fmt: str) -> int:
-    """The first offset above all those in a message folder."""
+def partition_ends(spark: SparkSession, folder: str, topic: str, fmt: str, partitions: int) -> list[tuple[int, int]]:
+    """The topic's partitions with the offset that follows each one's last message.
+
+    A topic without messages gets as many partitions as asked for.
+    """
+    new = [(n, 0) for n in range(partitions)]
     if not fs.list_children(spark, folder):
-        return 0
-    greatest = spark.read.schema(MESSAGE_SCHEMA).format(fmt).load(folder).agg(F.max("offset")).first()[0]
-    return 0 if greatest is None else greatest + 1
+        return new
+    held = spark.read.schema(MESSAGE_SCHEMA).format(fmt).option("recursiveFileLookup", "true").load(folder)
+    ends = held.where(F.col("topic") == topic).groupBy("partition").agg(F.max("offset") + 1).collect()
+    return sorted(map(tuple, ends)) or new
+
+
+def number_messages(staged: DataFrame, ends: list[tuple[int, int]]) -> DataFrame:
+    """Gives each staged message a partition and offset that continue `ends` without gaps.
+
+    Messages carry the `task` that staged them and their `number` within it, from 0. Each task
+    deals its messages out to the partitions in turn, so its count alone tells how many each
+    one gets and where the next task continues. Nothing is sorted.
+    """
+    width, nexts, starts = len(ends), [end for _, end in ends], []
+    for task, n in sorted(map(tuple, staged.groupBy("task").agg(F.max("number") + 1).collect())):
+        starts.append((task, list(nexts)))
+        for place in range(width):
+            nexts[place] += (n - 1 - (place - task) % width) // width + 1
+    places = staged.sparkSession.createDataFrame(starts, "task int, starts array<long>")
+    at = F.pmod(F.col("task") + F.col("number"), F.lit(width)).cast("int")
+    return (
+        staged.join(F.broadcast(places), "task")
+        .withColumn("at", at)
+        .withColumn("partition", F.get(F.array(*(F.lit(p) for p, _ in ends)), F.col("at")))
+        .withColumn("offset", F.get("starts", F.col("at")) + F.floor(F.col("number") / width))
+    )
 
 
-def publish(records: DataFrame, target: str, topic: str = "purchases", fmt: str = "parquet",
-            options: dict = None, retries: int = 5, backoff_seconds: float = 1.0) -> str:
+def publish(records: DataFrame, target: str, topic: str = "purchases", fmt: str = "parquet", options: dict = None,
+            retries: int = 5, backoff_seconds: float = 1.0, partitions: int = 6) -> str:
     """Publishes every record as one message. Returns where the messages went.
 
-    For a folder, each publish writes its own batch folder (overwritten on retry) with
-    the topic's columns, using Spark's task id as the partition. Offsets rise within a partition and
-    start above those of earlier publishes, so no two messages share a position.
+    A message folder gets them as one more batch, with the topic's columns; its partitions
+    continue where they ended. Only one job may publish to a folder at a time. The encoded
+    messages are staged first, so that a retry sends the same ones under the same offsets.
     """
     msgs = as_messages(records, topic)
     if fmt == "kafka":
+        # Kafka's producer retries each message itself; sending the table anew would repeat messages
         opts = {"kafka.acks": "all", "kafka.retries": str(retries), "topic": topic}
         opts.update(options or {})
-        writer = msgs.select("key", "value").write.format("kafka").options(**opts)
-        dest = opts.get("kafka.bootstrap.servers", "kafka")
-    else:
-        start = next_offset(records.sparkSession, target, fmt)
-        batch = f"{target.rstrip('/')}/batch={uuid.uuid4().hex[:12]}"
-        laid_out = msgs.select(
-            "key",
-            "value",
-            "topic",
-            F.spark_partition_id().alias("partition"),
-            (F.monotonically_increasing_id() + start).alias("offset"),
-            F.current_timestamp().alias("timestamp"),
-            F.lit(0).alias("timestampType"),
-        )
-        writer = laid_out.write.mode("overwrite").options(**(options or {})).format(fmt)
-        writer = writer.option("path", batch)
-        dest = batch
-    last = None
-    # Kafka's producer retries each message itself; sending the table anew would repeat messages
-    for attempt in range(1 if fmt == "kafka" else retries + 1):
+        msgs.select("key", "value").write.format("kafka").options(**opts).save()
+        return opts.get("kafka.bootstrap.servers", "kafka")
+    spark = records.sparkSession
+    staging = new_work_dir(spark, "publish-staging")
+    within_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    msgs.withColumns({"task": F.spark_partition_id(), "number": within_task}).write.parquet(staging)
+    numbered = number_messages(spark.read.parquet(staging), partition_ends(spark, target, topic, fmt, partitions))
+    sent_at = {"timestamp": F.current_timestamp(), "timestampType": F.lit(0)}
+    writer = numbered.withColumns(sent_at).select(*MESSAGE_SCHEMA.names).write.mode("overwrite").options(**(options or {})).format(fmt)
+    batch = f"{target.rstrip('/')}/batch={uuid.uuid4().hex[:12]}"
+    for attempt in range(retries + 1):
         try:
-            writer.save()
-            return dest
-        except Exception as exc:  # a failed send is retried before the job fails
-            last = exc
+            writer.save(batch)
+            return batch
+        except Exception:  # a failed send is retried before the job fails
+            if attempt == retries:
+                raise
             time.sleep(backoff_seconds * (attempt + 1))
-    raise last
 
 
 def main(argv=None) -> int:

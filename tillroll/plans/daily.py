@@ -14,6 +14,7 @@ from tillroll.operators import metrics as M
 from tillroll.operators.lake import write_lake
 from tillroll.plans import rollup
 from tillroll.plans.purchases import enriched, lake, landed
+from tillroll.plans.touched import land, refresh_touched
 from tillroll.schema import ENRICHED_COLUMNS, LAKE_COLUMNS, MARK_KEY, METRIC_COLUMNS
 from tillroll.session import new_work_dir
 from tillroll.sources.tables import read_lake, read_table, table_path
@@ -175,3 +176,13 @@ def refresh_catch_up_days(spark: SparkSession, folder: str, first: date = date(2
         rollup.refresh(spark, base.unionByName(seen), metrics_path, state_path)
     return rollup.read_metrics(spark, metrics_path)
 
+
+def refresh_touched_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The metrics table after all stored messages were landed and the days they touch recomputed."""
+    work = new_work_dir(spark, "touched")
+    lake_path, metrics_path, journal = (f"{work}/{name}" for name in ("lake", "metrics", "journal"))
+    rollup.init_metrics(read_table(spark, folder, DOCS_TABLE), metrics_path)
+    land(enriched(spark, folder).select(*LAKE_COLUMNS), lake_path, journal, landing=0)
+    rows = lake(spark, folder).unionByName(read_lake(spark, lake_path).select(*LAKE_COLUMNS))
+    refresh_touched(spark, rows, journal, metrics_path)
+    return rollup.read_metrics(spark, metrics_path)

@@ -7,7 +7,9 @@ from tillroll.operators import offsets as O
 from tillroll.plans import drain as D
 from tillroll.plans.purchases import messages
 from tillroll.session import new_work_dir
+from tillroll.sources.index import FolderIndex
 from tillroll.sources.tables import read_table
+from tillroll.sources.topic import StoredTopic
 
 COMMITS_TABLE = "offset_commits"
 
@@ -35,7 +37,7 @@ def _prepare(spark: SparkSession, folder: str, job: str):
 
 def drain_raw_messages(spark: SparkSession, folder: str, group: str = D.GROUP, max_messages: int = 200) -> DataFrame:
     _, commits_path, archive_path = _prepare(spark, folder, "drain")
-    archived = D.drain(spark, messages(spark, folder), commits_path, archive_path, group, max_messages, run="1")
+    archived = D.drain(spark, StoredTopic(messages(spark, folder)), commits_path, archive_path, group, max_messages, run="1")
     return archived.select(*D.ARCHIVE_COLUMNS)
 
 
@@ -44,7 +46,7 @@ def drain_successive_runs(spark: SparkSession, folder: str, runs: int = 4, max_m
     _, commits_path, archive_path = _prepare(spark, folder, "drain-runs")
     m = messages(spark, folder)
     for run in range(1, runs + 1):
-        D.drain(spark, m, commits_path, archive_path, group, max_messages, run=str(run))
+        D.drain(spark, StoredTopic(m), commits_path, archive_path, group, max_messages, run=str(run))
     return spark.read.parquet(archive_path).select(*D.ARCHIVE_COLUMNS, F.col("run").cast("int").alias("run"))
 
 
@@ -55,5 +57,13 @@ def commit_drain_offsets(spark: SparkSession, folder: str, group: str = D.GROUP,
     before = O.positions(m, D.read_commits(spark, commits_path), group)
     before_path = f"{archive_path}_positions_before"
     before.write.parquet(before_path)
-    archived = D.drain(spark, m, commits_path, archive_path, group, max_messages, run="1")
+    archived = D.drain(spark, StoredTopic(m), commits_path, archive_path, group, max_messages, run="1")
     return D.committed_positions(spark, m, spark.read.parquet(before_path), archived)
+
+
+def drain_backlog_to_index(spark: SparkSession, folder: str, group: str = D.GROUP) -> DataFrame:
+    """A document index after one run has copied the group's whole unread backlog into it."""
+    work, commits_path, _ = _prepare(spark, folder, "drain-index")
+    index = FolderIndex(spark, f"{work}/index", D.DOCUMENT_SCHEMA)
+    D.drain_to_index(spark, StoredTopic(messages(spark, folder)), commits_path, index, group)
+    return index.read()

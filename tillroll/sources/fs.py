@@ -1,6 +1,8 @@
 """Small file-system steps through Hadoop's FileSystem, so they work on any store
 Spark can write to (local disk, HDFS, object stores)."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -24,19 +26,28 @@ def list_children(spark: SparkSession, path: str) -> list:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Writes a small text file next to its final place, then renames it into place."""
+def list_below(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """Names of the entries `depth` levels under a folder, relative to it."""
     fs, p = _fs_and_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".tmp")
+    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "/".join("*" * depth)))
+    return ["/".join(str(s.getPath()).rsplit("/", depth)[1:]) for s in found or []]
+
+
+def add_text(spark: SparkSession, path: str, text: str) -> None:
+    """Adds a small text file in one step: others see it whole or not at all.
+
+    A file that exists already is left as it is, with an error.
+    """
+    fs, p = _fs_and_path(spark, path)
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}-{uuid.uuid4().hex}")
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if fs.exists(p) or not fs.rename(tmp, p):
+        fs.delete(tmp, False)
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str):
