@@ -96,6 +96,24 @@ def test_links_of_a_class_in_blocks_match_comparing_all(spark, monkeypatch):
     assert found == {i: sum(s is not o and len(s & o) >= 0.8 * len(s | o) for o in sets) for i, s in enumerate(sets)}
 
 
+def test_bitmaps_rule_out_no_similar_pair():
+    rng = np.random.default_rng(5)
+    ruled_out = 0
+    for _ in range(3000):
+        size = int(rng.integers(1, 400))
+        one = np.unique(rng.integers(0, 1 << 32, size, dtype=np.uint32))
+        kept = one[rng.random(len(one)) < rng.uniform(0.7, 1)]
+        other = np.union1d(kept, rng.integers(0, 1 << 32, int(rng.integers(0, size // 6 + 1)), dtype=np.uint32))
+        if not len(other):
+            continue
+        shared = len(np.intersect1d(one, other))
+        similar = shared >= 0.8 * (len(one) + len(other) - shared)
+        possible = jaccard_join.may_be_similar(jaccard_join.bitmap(one), len(one), jaccard_join.bitmap(other), len(other), 0.8)
+        assert possible or not similar
+        ruled_out += not possible
+    assert ruled_out > 500
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 51)], "a long, b long")
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(21)} | {(50, 50), (51, 50)}

@@ -94,8 +94,42 @@ def _candidates(sets: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
+def bitmap(grams: np.ndarray) -> np.ndarray:
+    """One bit for each n-gram or two, set if an odd number of n-grams falls on it."""
+    bits = max(64, 1 << (len(grams) - 1).bit_length())
+    counts = np.bincount(grams & np.uint32(bits - 1), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little")
+
+
+def may_be_similar(x: np.ndarray, nx: int, y: np.ndarray, ny: int, similarity: float) -> bool:
+    """Whether the bitmaps of two sets allow the similarity; a no is certain.
+
+    Every bit that differs stands for an n-gram that only one set has. Folding a bitmap in
+    half gives the one that a smaller set would have.
+    """
+    while len(x) > len(y):
+        x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum()) * (1 + similarity) <= (nx + ny) * (1 - similarity) * (1 + 1e-9)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose sets have the similarity, by exact comparison."""
+    """The pairs whose sets have the similarity, by exact comparison.
+
+    Most pairs are discarded by small bitmaps, before whole sets are fetched for the others.
+    """
+
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            grams = [np.frombuffer(g, np.uint32) for g in pdf["grams"]]
+            yield pd.DataFrame({"id": pdf["id"], "n": [len(g) for g in grams], "bits": [bitmap(g).tobytes() for g in grams]})
+
+    def sift(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            bits = ([np.frombuffer(b, np.uint8) for b in pdf[c]] for c in ("x", "y"))
+            keep = [may_be_similar(x, nx, y, ny, similarity) for x, nx, y, ny in zip(next(bits), pdf["nx"], next(bits), pdf["ny"])]
+            yield pdf.loc[keep, ["a", "b"]]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -106,12 +140,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
                 keep.append(shared >= similarity * (len(x) + len(y) - shared))
             yield pdf.loc[keep, ["a", "b"]]
 
-    size = F.length("grams")
-    left = sets.select(F.col("id").alias("a"), F.col("grams").alias("x"), size.alias("nx"))
-    right = sets.select(F.col("id").alias("b"), F.col("grams").alias("y"), size.alias("ny"))
-    sizes = pairs.join(left.select("a", "nx"), "a").join(right.select("b", "ny"), "b")
-    alike = sizes.where(F.least("nx", "ny") >= similarity * F.greatest("nx", "ny")).select("a", "b")
-    return alike.join(left.select("a", "x"), "a").join(right.select("b", "y"), "b").mapInPandas(compare, "a long, b long")
+    sketches = sets.mapInPandas(sketch, "id long, n long, bits binary")
+    sized = pairs.join(sketches.toDF("a", "nx", "x"), "a").join(sketches.toDF("b", "ny", "y"), "b")
+    alike = sized.where(F.least("nx", "ny") >= similarity * F.greatest("nx", "ny"))
+    left = alike.mapInPandas(sift, "a long, b long").checkpoint()
+    return left.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").mapInPandas(compare, "a long, b long")
 
 
 def link_counts(grams: list[np.ndarray], blocks: np.ndarray, similarity: float) -> np.ndarray:
