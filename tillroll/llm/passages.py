@@ -170,9 +170,8 @@ def _shared_in_part(codes: np.ndarray, offset: np.ndarray, length: np.ndarray, d
 
 def _resolved(pdf: pd.DataFrame, kind: Kind, resolver: Resolver) -> pd.DataFrame:
     """Places in one bucket that repeat a window of an earlier document."""
-    anchor, start, length = (
-        np.concatenate([np.frombuffer(x, t) for x in pdf[c]])
-        for c, t in (("anchor", np.uint64), ("start", np.int32), ("length", np.uint16))
+    start, length = (
+        np.concatenate([np.frombuffer(x, t) for x in pdf[c]]) for c, t in (("start", np.int32), ("length", np.uint16))
     )
     texts = [
         (np.frombuffer(d, np.int64), np.frombuffer(s, np.uint32), np.frombuffer(t, np.uint32))
@@ -184,7 +183,6 @@ def _resolved(pdf: pd.DataFrame, kind: Kind, resolver: Resolver) -> pd.DataFrame
     offset = np.cumsum(length) - length
     within = np.arange(len(codes)) - np.repeat(offset, length)
     content = np.add.reduceat(mixed(codes.astype(np.uint64) + (within.astype(np.uint64) << np.uint64(33))), offset)
-    content += anchor
     order = np.lexsort((doc, content))
     new = np.append(True, content[order][1:] != content[order][:-1])
     first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]  # the earliest place of an equal segment
@@ -229,20 +227,20 @@ def repeated_places(docs: DataFrame, kind: Kind, resolver: Resolver) -> DataFram
             bit = bucket * per_bucket + ((short * per_bucket) >> np.uint64(32))
             keep = np.flatnonzero((flags[bit >> np.uint64(3)] >> (7 - (bit & np.uint64(7)).astype(np.uint8))) & 1)
             keep = keep[np.argsort(bucket[keep], kind="stable")]
-            anchor, start, length, bucket = anchor[keep], start[keep], length[keep], bucket[keep].astype(np.int64)
+            start, length, bucket = start[keep], length[keep], bucket[keep].astype(np.int64)
             text = owner[start]
             place = (start - begins[text]).astype(np.int32)
             out = []
             for a, b in zip(*_cut(bucket)):
                 held, number = np.unique(text[a:b], return_inverse=True)
                 columns = (
-                    *(anchor[a:b], place[a:b], length[a:b].astype(np.uint16), ids[held], sums[held].astype(np.uint32)),
+                    *(place[a:b], length[a:b].astype(np.uint16), ids[held], sums[held].astype(np.uint32)),
                     *(number.astype(np.uint32), codes[ranges(start[a:b], length[a:b])]),
                 )
                 out.append((bucket[a], *(c.tobytes() for c in columns)))
-            yield pd.DataFrame(out, columns=["bucket", "anchor", "start", "length", "docs", "sums", "text", "codes"])
+            yield pd.DataFrame(out, columns=["bucket", "start", "length", "docs", "sums", "text", "codes"])
 
-    columns = "anchor binary, start binary, length binary, docs binary, sums binary, text binary, codes binary"
+    columns = "start binary, length binary, docs binary, sums binary, text binary, codes binary"
     return (
         texts.mapInPandas(deal, f"bucket long, {columns}")
         .groupBy("bucket")
