@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
-from tillroll.llm.texts import documents, map_batches
+from tillroll.llm.texts import documents, map_batches, small_side
 
 N_GRAM = 5
 SIMILARITY = 0.8
@@ -26,6 +26,8 @@ DEPTH = 2
 RECALL = 0.998
 #: Buckets of up to this many sets are compared all with all.
 SMALL_BUCKET = 16
+#: Up to this many ids of sets to fetch are broadcast.
+BROADCAST_ROWS = 500_000
 #: Sets in a block when the links of a large class are counted.
 BLOCK = 1024
 #: Cells of the matrix that counts shared n-grams; it bounds a task's memory.
@@ -114,22 +116,21 @@ def may_be_similar(x: np.ndarray, nx: int, y: np.ndarray, ny: int, similarity: f
     return int(np.bitwise_count(x ^ y).sum()) * (1 + similarity) <= (nx + ny) * (1 - similarity) * (1 + 1e-9)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose sets have the similarity, by exact comparison.
-
-    Most pairs are discarded by small bitmaps, before whole sets are fetched for the others.
-    """
-
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            grams = [np.frombuffer(g, np.uint32) for g in pdf["grams"]]
-            yield pd.DataFrame({"id": pdf["id"], "n": [len(g) for g in grams], "bits": [bitmap(g).tobytes() for g in grams]})
+def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose bitmaps allow the similarity."""
 
     def sift(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            bits = ([np.frombuffer(b, np.uint8) for b in pdf[c]] for c in ("x", "y"))
-            keep = [may_be_similar(x, nx, y, ny, similarity) for x, nx, y, ny in zip(next(bits), pdf["nx"], next(bits), pdf["ny"])]
-            yield pdf.loc[keep, ["a", "b"]]
+            x, y = ([np.frombuffer(b, np.uint8) for b in pdf[c]] for c in ("x", "y"))
+            yield pdf.loc[[may_be_similar(*pair, similarity) for pair in zip(x, pdf["nx"], y, pdf["ny"])], ["a", "b"]]
+
+    sketches = sets.select("id", "n", "bits")
+    sized = pairs.join(sketches.toDF("a", "nx", "x"), "a").join(sketches.toDF("b", "ny", "y"), "b")
+    return sized.where(F.least("nx", "ny") >= similarity * F.greatest("nx", "ny")).mapInPandas(sift, "a long, b long")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose sets (`id`, `grams`) have the similarity, by exact comparison."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -140,11 +141,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
                 keep.append(shared >= similarity * (len(x) + len(y) - shared))
             yield pdf.loc[keep, ["a", "b"]]
 
-    sketches = sets.mapInPandas(sketch, "id long, n long, bits binary")
-    sized = pairs.join(sketches.toDF("a", "nx", "x"), "a").join(sketches.toDF("b", "ny", "y"), "b")
-    alike = sized.where(F.least("nx", "ny") >= similarity * F.greatest("nx", "ny"))
-    left = alike.mapInPandas(sift, "a long, b long").checkpoint()
-    return left.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").mapInPandas(compare, "a long, b long")
+    return pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").mapInPandas(compare, "a long, b long")
 
 
 def link_counts(grams: list[np.ndarray], blocks: np.ndarray, similarity: float) -> np.ndarray:
@@ -209,16 +206,22 @@ def _classes(docs: DataFrame, similarity: float, depth: int, recall: float) -> t
         for doc_id, text in batch:
             grams = n_grams(text)
             short = np.unique((grams >> np.uint64(32)).astype(np.uint32))
-            yield doc_id, short.tobytes(), paths(grams, similarity, depth, runs).view(np.int64).tolist()
+            followed = paths(grams, similarity, depth, runs).view(np.int64).tolist()
+            yield doc_id, len(short), short.tobytes(), bitmap(short).tobytes(), followed
 
-    found = map_batches(docs.where("doc_id is not null"), rows, "doc_id long, grams binary, paths array<long>", as_bytes=True)
+    schema = "doc_id long, n long, grams binary, bits binary, paths array<long>"
+    found = map_batches(docs.where("doc_id is not null"), rows, schema, as_bytes=True)
     scanned = found.withColumn("content", F.xxhash64("grams", F.lit(1))).checkpoint()
-    ids = scanned.groupBy("doc_id").agg(F.max(F.struct(F.length("grams"), "content")).getField("content").alias("content"))
+    ids = scanned.groupBy("doc_id").agg(F.max(F.struct("n", "content")).getField("content").alias("content"))
     firsts = ids.groupBy("content").agg(F.min("doc_id").alias("id"))
-    sets = scanned.where(F.length("grams") > 0).join(
-        firsts.withColumnRenamed("id", "doc_id"), ["doc_id", "content"], "left_semi"
-    ).select(F.col("doc_id").alias("id"), "grams", "paths")
-    links = _verified(_candidates(sets), sets.select("id", "grams"), similarity)
+    # whole sets stay where they were scanned until their bitmaps have found them a partner
+    own = firsts.withColumnRenamed("id", "doc_id")
+    sets = scanned.drop("grams").where("n > 0").join(own, ["doc_id", "content"], "left_semi").withColumnRenamed("doc_id", "id").checkpoint()
+    pairs = _alike(_candidates(sets), sets, similarity).checkpoint()
+    paired = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
+    wanted = sets.select("id", "content").join(paired, "id", "left_semi").withColumnRenamed("id", "doc_id").checkpoint()
+    whole = scanned.join(small_side(wanted, BROADCAST_ROWS), ["doc_id", "content"], "left_semi").select(F.col("doc_id").alias("id"), "grams")
+    links = _verified(pairs, whole, similarity)
     linked = components(links).withColumnRenamed("node", "id")
     wordless = F.xxhash64(F.lit(b""), F.lit(1))
     classes = ids.join(firsts.join(linked, "id", "left"), "content").select(
@@ -226,7 +229,7 @@ def _classes(docs: DataFrame, similarity: float, depth: int, recall: float) -> t
         F.when(F.col("content") == wordless, F.col("doc_id")).otherwise(F.coalesce("component", "id")).alias("class_id"),
         "id",
     )
-    return classes, linked.join(sets.select("id", "grams"), "id").dropDuplicates(["id"])
+    return classes, linked.join(whole, "id").dropDuplicates(["id"])
 
 
 def near_duplicates(
