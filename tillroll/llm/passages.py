@@ -214,7 +214,7 @@ def repeated_places(docs: DataFrame, kind: Kind, resolver: Resolver) -> DataFram
     """
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
     # buckets follow the input's partitions, so that each stays as small at any input size
-    bits = min(16, max(6, (4 * texts.rdd.getNumPartitions()).bit_length()))
+    bits = min(16, max(6, (2 * texts.rdd.getNumPartitions()).bit_length()))
     shared = docs.sparkSession.sparkContext.broadcast(_shared_anchors(texts, kind, bits))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
