@@ -35,8 +35,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Position columns plus the ten declared fields, parsed permissively."""
     decoded = decode_messages(messages)
-    parsed = decoded.withColumn("_p", parse_purchase(F.col("json_text")))
-    fields = parsed.select(*POSITION_COLUMNS, "json_text", *[F.col(f"_p.{f}").alias(f) for f in PURCHASE_FIELDS])
+    # filters on the fields stop at the generator; below it, each would parse the text again
+    fields = decoded.select(*POSITION_COLUMNS, "json_text", F.inline(F.array(parse_purchase(F.col("json_text")))))
     numeric = {f: exact_text(F.col("json_text"), F.col(f), f) for f in ("price", "user_id", "purchase_id")}
     return fields.withColumns(numeric).drop("json_text")
 
