@@ -15,7 +15,7 @@ from tillroll.functions.calendar import LOCAL_ZONE, calendar_columns, parse_inst
 from tillroll.functions.messages import exact_text, parse_purchase
 from tillroll.functions.money import jitter_price, line_total
 from tillroll.functions.text import decode_utf8, normalize_label, parse_price
-from tillroll.schema import ENRICHED_COLUMNS, PURCHASE_FIELDS, TEXT_FIELDS
+from tillroll.schema import ENRICHED_COLUMNS, TEXT_FIELDS
 
 UNKNOWN = "Unknown"
 POSITION_COLUMNS = ("topic", "partition", "offset", "broker_time")
