@@ -118,6 +118,7 @@ def test_leaks_survive_substituted_words(spark):
     rows = [(0, filler), (1, f"{filler} {' '.join(item)}"), (2, f"{' '.join(changed).upper()} {filler}"), (3, None), (4, " ".join(item[:12])), (None, " ".join(item))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "too short"), (7, " ".join(item))], "item_id long, text string")
+    docs = docs.withColumns({name: F.lit(1) for name in ("n", "shift", "item_id", "words")})
     assert {(r.doc_id, r.item_id) for r in decontaminate.leaks(docs, benchmark).collect()} == {(1, 7), (2, 7)}
     assert sorted(map(repr, (r.doc_id for r in decontaminate.clean(docs, benchmark).collect()))) == ["0", "3", "4", "None"]
 

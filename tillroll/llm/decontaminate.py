@@ -51,6 +51,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, overlap: float = 0.7, masks: tu
     than a mask, match nothing. Rows that repeat a document or an item id count as one text's
     alternatives and give one row.
     """
+    docs = docs.select("doc_id", "text")  # other columns may have any name
     items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", "text").distinct()
     seeds = _seeded(items, "item_id", masks).withColumnRenamed("start", "item_start").checkpoint()
     hits = (
