@@ -130,6 +130,30 @@ def test_lines_that_differ_by_one_edit_repeat(spark):
     assert texts[1] == "own text " + "b" * 90 and texts[4] == rows[4][1] and texts[7] is None
 
 
+def test_shared_lines_go_but_copies_and_unique_lines_stay(spark):
+    notice, copied = "All rights reserved by the owner of this page.", [f"{word * 4} in a text that is copied" for word in ("sun", "hat", "owl", "pig", "jam", "bed")]
+    rows = [
+        (1, f"{notice}\nthe first page tells about one thing"),
+        (2, f"{notice}\nanother page is about something else"),
+        (3, "\n".join(copied)),
+        (4, "\n".join(copied) + "\nwith a new end"),
+        (5, f"{notice}\none row of this id has the notice here"),
+        (5, f"a line of its own in the same place\n{notice}"),
+        (6, "\n".join([notice, *copied[:3]])),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.doc_id, r.text) for r in line_dedup.without_repeated_lines(docs).collect())
+    assert found == [
+        (1, rows[0][1]),
+        (2, "another page is about something else"),
+        (3, rows[2][1]),
+        (4, rows[3][1]),
+        (5, "a line of its own in the same place"),
+        (5, "one row of this id has the notice here"),
+        (6, ""),
+    ]
+
+
 @pytest.mark.parametrize("small", [1, 16])
 def test_longer_lines_may_differ_by_more_edits(spark, monkeypatch, small):
     monkeypatch.setattr(line_dedup, "SMALL_BUCKET", small)

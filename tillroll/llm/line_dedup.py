@@ -3,11 +3,12 @@
 Lines count as equal if a few edits turn one into the other, more of them the longer the
 lines are. For up to k edits a line is indexed under k + 1 segments, half of them counted from
 its start and half from its end. On one of the two sides there are fewer edits than segments,
-so some segment there is untouched and has as many edits before it, seen from that end, as
-segments. It therefore moved by no more places than that, and the other line is looked up with
-those shifts only. Where many lines meet, the edits left for the line's other end split them
-again in the same way. Lines that meet are verified by a banded edit distance. Everything is
-built-in expressions.
+so some segment there is untouched and has at most as many edits before it, seen from that end, as
+segments. It therefore moved by no more places than that. Both lines take the segment from
+the marks of a ruler whose differences are all those shifts, so that one mark of each meets.
+Where many lines meet, the edits left for the line's other end split them again in the same
+way. Lines that meet are verified by a banded edit distance. Everything is built-in
+expressions.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +21,12 @@ from tillroll.llm.texts import documents, small_side
 CHARS_PER_EDIT = 24
 #: As many as it takes to replace a word or a date; more would change what a line says.
 MOST_EDITS = 6
-#: A document with a larger share of its text in repeated lines is a copy, not boilerplate.
-COPY_SHARE = 0.5
+#: So much of a copy's text stands in earlier documents, and so alike are its length and its original's.
+COPY_SHARE = 0.8
+#: The original alone has so much of it.
+ORIGINAL_SHARE = 0.5
+#: Marks whose differences are all numbers up to each place in the list.
+RULERS = [(0,), (0, 1), (0, 1, 2), (0, 1, 3)]
 #: Where more lines meet, they are split again before they are compared.
 SMALL_BUCKET = 16
 BROADCAST_ROWS = 500_000
@@ -46,13 +51,18 @@ def _level(length: Column) -> Column:
     return F.when(length >= 2 * longest, 2 * longest).otherwise(_edits(length) * CHARS_PER_EDIT)
 
 
-def _places(sides: int) -> Column:
-    """`number` of each segment and the `shift` to look it up with.
+def _marks() -> Column:
+    """`number` of each segment, a `mark` to take it from and the `reach` of its last mark.
 
-    With two sides, odd segments count from the line's end.
+    Odd segments count from the line's end.
     """
-    numbers = range(MOST_EDITS + 1)
-    shifts = [(number, shift) for number in numbers for shift in range(-(number // sides), number // sides + 1)]
+    marks = [(number, mark, ruler[-1]) for number in range(MOST_EDITS + 1) for ruler in [RULERS[number // 2]] for mark in ruler]
+    return F.array(*(F.struct(F.lit(n).alias("number"), F.lit(m).alias("mark"), F.lit(r).alias("reach")) for n, m, r in marks))
+
+
+def _shifts() -> Column:
+    """`number` of each segment and the `shift` to look it up with."""
+    shifts = [(number, shift) for number in range(MOST_EDITS + 1) for shift in range(-number, number + 1)]
     return F.array(*(F.struct(F.lit(n).alias("number"), F.lit(s).alias("shift")) for n, s in shifts))
 
 
@@ -68,38 +78,31 @@ def _segment(from_end: Column, skipped: Column, size: Column) -> Column:
 
 
 def _keyed(found: DataFrame) -> DataFrame:
-    """`code`, `level`, `number` and `key` of each segment and shift; `own` marks the unshifted segments of the line's own level.
+    """`code`, `level`, `number` and `key` of each segment from each mark.
 
     Each key is a row from the start, as code for all of them at once is too long to be compiled.
     """
     length = F.length("line")
     shorter = F.greatest(length - MOST_EDITS, F.lit(CHARS_PER_EDIT))  # the shortest line that may be near
     levels = found.where(length >= CHARS_PER_EDIT).select(
-        "code",
-        *_ends(),
-        _level(length).alias("longest"),
-        F.explode(F.array_distinct(F.array(_level(length), _level(shorter)))).alias("level"),
+        "code", *_ends(), F.explode(F.array_distinct(F.array(_level(length), _level(shorter)))).alias("level")
     )
     most = _edits(F.col("level"))
     size = F.floor(F.col("level") / (most + 1)).cast("int")
-    skipped = size * F.floor(F.col("number") / 2).cast("int") + F.col("shift")
-    part = _segment(F.col("number") % 2 == 1, skipped, size)
+    skipped = size * F.floor(F.col("number") / 2).cast("int") + F.col("mark")
+    part = _segment(F.col("number") % 2 == 1, skipped, size - F.col("reach"))
     return (
-        levels.select("*", F.inline(_places(2)))
+        levels.select("*", F.inline(_marks()))
         .where(F.col("number") <= most)
-        .select(
-            "code",
-            "level",
-            "number",
-            F.xxhash64("number", "level", part).alias("key"),
-            ((F.col("level") == F.col("longest")) & (F.col("shift") == 0)).alias("own"),
-        )
+        .select("code", "level", "number", F.xxhash64("number", "level", part).alias("key"))
     )
 
 
 def _split(met: DataFrame, texts: DataFrame) -> DataFrame:
     """`key`, `code`, `own` and `first` of lines that met, under keys that also cover their other end.
 
+    `own` marks unshifted segments; of two near lines, one has such a segment where they meet.
+
     A segment with some edits before it leaves fewer for the end that its side doesn't reach, so
     one segment more than those stands untouched there.
     """
@@ -113,30 +116,32 @@ def _split(met: DataFrame, texts: DataFrame) -> DataFrame:
     return (
         met.withColumnRenamed("number", "met_number")
         .join(texts.select("code", *_ends()), "code")
-        .select("*", F.inline(_places(1)))
+        .select("*", F.inline(_shifts()))
         .where(F.col("number") <= most - before)
-        .select(F.xxhash64("key", "number", part).alias("key"), "code", (F.col("own") & (F.col("shift") == 0)).alias("own"), "first")
+        .select(F.xxhash64("key", "number", part).alias("key"), "code", (F.col("shift") == 0).alias("own"), "first")
         .groupBy("key", "code")
         .agg(F.max("own").alias("own"), F.min("first").alias("first"))
     )
 
 
 def _near(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The different `code`s of the pairs `code` and `other` whose lines are near each other."""
+    """The different `code`s of the pairs `code` and `other` whose lines are near each other, each with its least `source`."""
     both = pairs.join(texts, "code").join(texts.toDF("other", "other_line"), "other")
     most = _edits(F.least(F.length("line"), F.length("other_line")))
     close = F.abs(F.length("line") - F.length("other_line")) <= most
-    return both.where(close & (F.call_function("levenshtein", "line", "other_line", most) >= 0)).select("code").distinct()
+    near = both.where(close & (F.call_function("levenshtein", "line", "other_line", most) >= 0))
+    return near.groupBy("code").agg(F.min("source").alias("source"))
 
 
 def _near_earliest(met: DataFrame, texts: DataFrame) -> DataFrame:
-    """The `code`s near the earliest line that they met."""
-    earliest = met.groupBy("key").agg(F.min(F.struct("first", "code")).getField("code").alias("other"))
-    return _near(met.join(earliest, "key").where("code <> other").select("code", "other").distinct(), texts)
+    """The `code`s near the earliest line that they met, with the document of that line as `source`."""
+    earliest = met.groupBy("key").agg(F.min(F.struct("first", "code")).alias("earliest"))
+    other, source = F.col("earliest.code").alias("other"), F.col("earliest.first.doc_id").alias("source")
+    return _near(met.join(earliest, "key").select("code", other, source).where("code <> other").distinct(), texts)
 
 
 def near_lines(found: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The `code` of each line that is near a different one with an earlier first place.
+    """The `code` of each line that is near a different one with an earlier first place, whose document is `source`.
 
     `found` comes from `lines`, `firsts` has `code` and `first`. Lines that meet are compared
     with the earliest among them; only those that are not near it are compared with the others.
@@ -144,14 +149,14 @@ def near_lines(found: DataFrame, firsts: DataFrame) -> DataFrame:
     keyed = _keyed(found)
     shared = (
         keyed.groupBy("key")
-        .agg(F.min("code").alias("least"), F.max("code").alias("most"), F.max("own").alias("indexed"))
-        .where("least < most and indexed")
+        .agg(F.min("code").alias("least"), F.max("code").alias("most"))
+        .where("least < most")
         .select("key")
     )
     met = (
         keyed.join(small_side(shared.checkpoint(), BROADCAST_ROWS), "key")
         .groupBy("key", "code")
-        .agg(F.max("own").alias("own"), F.min("level").alias("level"), F.min("number").alias("number"))
+        .agg(F.min("level").alias("level"), F.min("number").alias("number"))
         .join(firsts.select("code", "first"), "code")
         .checkpoint()
     )
@@ -163,46 +168,92 @@ def near_lines(found: DataFrame, firsts: DataFrame) -> DataFrame:
     )
     near = _near_earliest(met, texts).checkpoint()
     crowded = met.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > SMALL_BUCKET).select("key").checkpoint()
-    few = met.join(crowded, "key", "left_anti").select("key", "code", "own", "first")
+    few = met.join(crowded, "key", "left_anti").select("key", "code", F.lit(True).alias("own"), "first")
     dealt = few.union(_split(met.join(crowded, "key"), texts)).checkpoint()
-    near = near.union(_near_earliest(dealt, texts)).distinct().checkpoint()
+    near = near.union(_near_earliest(dealt, texts)).groupBy("code").agg(F.min("source").alias("source")).checkpoint()
     others = dealt.select("key", *(F.col(c).alias(f"other_{c}") for c in ("code", "own", "first")))
     rest = (
         dealt.join(near, "code", "left_anti")
         .join(others, "key")
         .where("other_first < first and (own or other_own)")
-        .select("code", F.col("other_code").alias("other"))
+        .select("code", F.col("other_code").alias("other"), F.col("other_first.doc_id").alias("source"))
         .distinct()
     )
     return near.union(_near(rest, texts))
 
 
 def repeated_lines(found: DataFrame) -> DataFrame:
-    """For each line hash that repeats: `first`, its first place, and `near`, whether a near line stands earlier.
+    """For each line hash that repeats: `first`, its first place, and `source`, the document of an earlier near line if any.
 
-    Places are (doc_id, line_no) pairs. A line at its `first` place stays unless `near` holds.
+    Places are (doc_id, line_no) pairs. A line at its `first` place stays unless it has a `source`.
     """
     place = F.struct("doc_id", "line_no")
     firsts = found.groupBy("code").agg(F.min(place).alias("first"), F.count("*").alias("n")).checkpoint()
-    later = near_lines(found, firsts).select("code", F.lit(True).alias("near"))
     return (
-        firsts.join(later, "code", "left")
-        .where("n > 1 or near")
-        .select("code", "first", F.coalesce("near", F.lit(False)).alias("near"))
+        firsts.join(near_lines(found, firsts), "code", "left")
+        .where("n > 1 or source is not null")
+        .select("code", "first", "source")
     )
 
 
 def judged_lines(docs: DataFrame) -> DataFrame:
-    """Lines with `repeats`, whether an equal or near line stands in an earlier place, and `near`."""
+    """Lines with a word and whether each `repeats` an equal or near line in an earlier place.
+
+    `near` tells that it repeats a near line; `source` is the document of the earlier line.
+    """
     found = lines(docs)
     marked = found.join(small_side(repeated_lines(found).checkpoint(), BROADCAST_ROWS), "code", "left")
-    place = F.struct("doc_id", "line_no")
+    near = F.col("source").isNotNull()
+    repeats = F.coalesce(near | (F.col("first") < F.struct("doc_id", "line_no")), F.lit(False))
     return marked.select(
         "doc_id",
         "line_no",
+        "code",
         F.length("line").alias("chars"),
-        F.coalesce(F.col("near") | (F.col("first") < place), F.lit(False)).alias("repeats"),
-        F.coalesce("near", F.lit(False)).alias("near"),
+        repeats.alias("repeats"),
+        near.alias("near"),
+        F.when(repeats, F.coalesce("source", "first.doc_id")).alias("source"),
+    )
+
+
+def judged_documents(docs: DataFrame) -> DataFrame:
+    """Per id with lines: `n_lines`, `n_repeated`, `n_near`, `is_copy` and `cut`, the hashes of repeated lines and their numbers.
+
+    A copy has at least four fifths of its characters in lines of other documents, half of all
+    in lines of a single one, its original, and the lengths of the two are as much alike.
+    """
+    of_source = judged_lines(docs).groupBy("doc_id", "source").agg(
+        F.count("*").alias("n"),
+        F.count_if("near").alias("n_near"),
+        F.sum("chars").alias("chars"),
+        F.collect_set(F.when(F.col("repeats"), F.xxhash64("code", "line_no"))).alias("cut"),
+    )
+    elsewhere = F.col("source") != F.col("doc_id")
+    judged = (
+        of_source.groupBy("doc_id")
+        .agg(
+            F.sum("n").alias("n_lines"),
+            F.coalesce(F.sum(F.when(F.col("source").isNotNull(), F.col("n"))), F.lit(0)).alias("n_repeated"),
+            F.sum("n_near").alias("n_near"),
+            F.sum("chars").alias("chars"),
+            F.sum(F.when(elsewhere, F.col("chars"))).alias("elsewhere"),
+            F.max(F.when(elsewhere, F.struct("chars", "source"))).alias("most"),
+            F.flatten(F.collect_list("cut")).alias("cut"),
+        )
+        .checkpoint()
+    )
+    originals = judged.select(F.col("doc_id").alias("original"), F.col("chars").alias("original_chars"))
+    alike = F.least("chars", "original_chars") >= COPY_SHARE * F.greatest("chars", "original_chars")
+    is_copy = alike & (F.col("elsewhere") >= COPY_SHARE * F.col("chars"))
+    maybe = judged.where((F.col("most.chars") >= ORIGINAL_SHARE * F.col("chars")) & (F.col("elsewhere") >= COPY_SHARE * F.col("chars")))
+    copies = (
+        maybe.select("doc_id", "chars", "elsewhere", F.col("most.source").alias("original"))
+        .join(originals, "original")
+        .where(is_copy)
+        .select("doc_id", F.lit(True).alias("is_copy"))
+    )
+    return judged.join(copies, "doc_id", "left").select(
+        "doc_id", "n_lines", "n_repeated", "n_near", F.coalesce("is_copy", F.lit(False)).alias("is_copy"), "cut"
     )
 
 
@@ -210,36 +261,23 @@ def summary(docs: DataFrame) -> DataFrame:
     """One row per different id: its lines with a word, how many repeat an earlier line, and how.
 
     `n_near` of the `n_repeated` lines equal no earlier line but for a few edits. `is_copy` marks
-    documents with more than half their characters in repeated lines. Null ids are left out;
-    null and empty texts have no lines; rows that repeat an id count together.
+    near copies of an earlier document. Null ids are left out; null and empty texts have no
+    lines; rows that repeat an id count together.
     """
-    counts = judged_lines(docs).groupBy("doc_id").agg(
-        F.count("*").alias("n_lines"),
-        F.count_if("repeats").alias("n_repeated"),
-        F.count_if("near").alias("n_near"),
-        (F.sum(F.when(F.col("repeats"), F.col("chars")).otherwise(0)) > COPY_SHARE * F.sum("chars")).alias("is_copy"),
-    )
     ids = docs.where("doc_id is not null").select("doc_id").distinct()
     zero = {"n_lines": 0, "n_repeated": 0, "n_near": 0, "is_copy": False}
-    return ids.join(counts, "doc_id", "left").fillna(zero)
+    return ids.join(judged_documents(docs).drop("cut"), "doc_id", "left").fillna(zero)
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents, with all their columns, less lines that repeat an earlier one.
 
-    Copies of whole documents stay as they are: cut down to the few lines that differ they would
-    be fragments, and comparing whole documents finds them better.
+    Near copies of whole documents stay as they are: cut down to the few lines that differ they
+    would be fragments, and comparing whole documents finds them better. Of rows that share an
+    id each loses its own repeated lines only; equal rows stay equal.
     """
-    repeated = F.collect_set(F.when(F.col("repeats"), F.col("line_no")))
-    chars = F.sum(F.when(F.col("repeats"), F.col("chars")).otherwise(0))
-    cut = (
-        judged_lines(docs)
-        .groupBy("doc_id")
-        .agg(repeated.alias("_cut"), chars.alias("_chars"), F.sum("chars").alias("_all"))
-        .where((F.size("_cut") > 0) & (F.col("_chars") <= COPY_SHARE * F.col("_all")))
-        .select("doc_id", "_cut")
-    )
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_cut", i))
+    cut = judged_documents(docs).where((F.size("cut") > 0) & ~F.col("is_copy")).select("doc_id", F.col("cut").alias("_cut"))
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_cut", F.xxhash64(F.xxhash64(line), i)))
     text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return docs.join(cut, "doc_id", "left").withColumn("text", text).select(*docs.columns)
 
