@@ -30,6 +30,8 @@ RULERS = [(0,), (0, 1), (0, 1, 2), (0, 1, 3)]
 #: Where more lines meet, they are split again before they are compared.
 SMALL_BUCKET = 16
 BROADCAST_ROWS = 500_000
+#: Size of the table of bits that tells which keys may be shared: at most so many rows of 64 bits.
+FILTER_ROWS = 1 << 20
 
 
 def lines(docs: DataFrame) -> DataFrame:
@@ -140,6 +142,19 @@ def _near_earliest(met: DataFrame, texts: DataFrame) -> DataFrame:
     return _near(met.join(earliest, "key").select("code", other, source).where("code <> other").distinct(), texts)
 
 
+def _of_keys(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of `keyed` whose `key` is among `keys`.
+
+    Most others are discarded before the shuffle by a table with a bit for each remainder of
+    the keys. Its size is fixed; the more keys there are, the fewer rows it discards.
+    """
+    word = F.pmod("key", F.lit(FILTER_ROWS))
+    bit = F.shiftrightunsigned("key", 58).cast("int")
+    bits = keys.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    maybe = keyed.join(F.broadcast(bits), word == F.col("word")).where(F.getbit("bits", bit) == 1).drop("word", "bits")
+    return maybe.join(small_side(keys, BROADCAST_ROWS), "key")
+
+
 def near_lines(found: DataFrame, firsts: DataFrame) -> DataFrame:
     """The `code` of each line that is near a different one with an earlier first place, whose document is `source`.
 
@@ -154,7 +169,7 @@ def near_lines(found: DataFrame, firsts: DataFrame) -> DataFrame:
         .select("key")
     )
     met = (
-        keyed.join(small_side(shared.checkpoint(), BROADCAST_ROWS), "key")
+        _of_keys(keyed, shared.checkpoint())
         .groupBy("key", "code")
         .agg(F.min("level").alias("level"), F.min("number").alias("number"))
         .join(firsts.select("code", "first"), "code")
