@@ -160,6 +160,7 @@ def near_lines(found: DataFrame, firsts: DataFrame) -> DataFrame:
 
     `found` comes from `lines`, `firsts` has `code` and `first`. Lines that meet are compared
     with the earliest among them; only those that are not near it are compared with the others.
+    Where every later line is near the earliest, nothing is left to compare.
     """
     keyed = _keyed(found)
     shared = (
@@ -182,10 +183,18 @@ def near_lines(found: DataFrame, firsts: DataFrame) -> DataFrame:
         .checkpoint()
     )
     near = _near_earliest(met, texts).checkpoint()
-    crowded = met.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > SMALL_BUCKET).select("key").checkpoint()
-    few = met.join(crowded, "key", "left_anti").select("key", "code", F.lit(True).alias("own"), "first")
-    dealt = few.union(_split(met.join(crowded, "key"), texts)).checkpoint()
-    near = near.union(_near_earliest(dealt, texts)).groupBy("code").agg(F.min("source").alias("source")).checkpoint()
+    unsettled = (
+        met.join(near, "code", "left")
+        .groupBy("key")
+        .agg(F.count("*").alias("n"), F.min("first").alias("earliest"), F.max(F.when(F.col("source").isNull(), F.col("first"))).alias("last"))
+        .where("n > 2 and last > earliest")
+        .select("key", "n")
+    )
+    left = met.join(unsettled, "key").checkpoint()
+    few = left.where(F.col("n") <= SMALL_BUCKET).select("key", "code", F.lit(True).alias("own"), "first")
+    split = _split(left.where(F.col("n") > SMALL_BUCKET).drop("n"), texts).checkpoint()
+    dealt = few.union(split)
+    near = near.union(_near_earliest(split, texts)).groupBy("code").agg(F.min("source").alias("source")).checkpoint()
     others = dealt.select("key", *(F.col(c).alias(f"other_{c}") for c in ("code", "own", "first")))
     rest = (
         dealt.join(near, "code", "left_anti")
