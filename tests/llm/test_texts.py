@@ -87,6 +87,12 @@ def test_secrets_are_found_through_nested_layers(spark):
         assert found[4 + i].n_assign == 0 and found[4 + i].spans == f"assign:4:{4 + len(layer)}"
 
 
+def test_candidates_hold_four_digits_in_one_word():
+    # made-up handles and numbers
+    text = "room a1 has 3 beds and 44 seats for id-12x34 or @someone"
+    assert personal_data.CANDIDATE.findall(text) == ["id-12x34", "@someone"]
+
+
 def test_shapes_of_personal_data():
     # identifiers made up for this test
     cases = {

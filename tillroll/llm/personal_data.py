@@ -23,7 +23,7 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 #: A word that may identify someone: four or more digits, or a handle.
-CANDIDATE = re.compile(r"(?<!\S)(?=\S*(?:[0-9]\D*){4}|\S*@)\S+")
+CANDIDATE = re.compile(r"(?<!\S)(?=(?:[^\s0-9]*[0-9]){4}|\S*@)\S+")
 #: A pattern needs so many different known identifiers, and such a share of all it introduces.
 SUPPORT, CONFIDENCE = 5, 0.9
 TURNS = 2
