@@ -10,7 +10,7 @@ from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import Row
+from pyspark.sql.types import Row, TimestampType
 
 from tillroll.operators.metrics import daily_metrics
 from tillroll.operators.offsets import OffsetRange, plan_ranges, within
@@ -21,6 +21,7 @@ from tillroll.plans.purchases import lake as stored_lake
 from tillroll.schema import LAKE_COLUMNS, LAKE_SCHEMA, MARK_KEY, MESSAGE_SCHEMA, METRICS_SCHEMA, STATE_SCHEMA
 from tillroll.sources.index import BulkWriter, FolderIndex
 from tillroll.sources.snapshots import Snapshots, drop_replays, erase_buyers
+from tillroll.sources.tables import read_lake, table_path
 from tillroll.sources.topic import StoredTopic, range_options
 from tillroll.streaming.indexing import DOCUMENT_SCHEMA, index_purchase_stream, start_indexing
 from tillroll.streaming.ingest import run_until_done
@@ -42,6 +43,12 @@ def topic(spark, counts, start=10):
     return spark.createDataFrame(rows, MESSAGE_SCHEMA)
 
 
+def test_reading_extra_columns_leaves_the_lake_schema_as_it_is(spark, data_dir):
+    path = table_path(f"{data_dir}/sf0.001", "purchase_lake")
+    assert read_lake(spark, path, (("arrived_at", TimestampType()),)).columns == [*LAKE_COLUMNS, "arrived_at"]
+    assert read_lake(spark, path).columns == LAKE_SCHEMA.names == list(LAKE_COLUMNS)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_repair_keeps_one_landing_of_each_purchase(spark, data_dir, folder):
     rows = [tuple(r) for r in stored_lake(spark, f"{data_dir}/{folder}").select(*LAKE_COLUMNS).collect()]
