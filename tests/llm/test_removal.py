@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from corpus import SCHEMA, documents
 
-from tillroll.llm import jaccard_join, line_dedup, substring_dedup, suffix_array_dedup
+from tillroll.llm import jaccard_join, line_dedup, passages, substring_dedup, suffix_array_dedup
 from tillroll.llm.components import components
 
 
@@ -202,3 +202,11 @@ def test_longer_lines_may_differ_by_more_edits(spark, monkeypatch, small):
 )
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_texts_are_compressed_for_their_join_with_the_cuts(spark):
+    texts = {i: f"{i} made up for this test " * 200 for i in range(5)} | {5: "", 6: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    joined = passages.with_repeats(docs, suffix_array_dedup.BYTES, suffix_array_dedup.repeated_strings).toPandas()
+    assert joined["text"].map(len).sum() < sum(len(t or "") for t in texts.values()) / 10
+    assert {i: text.decode() for i, text, _ in passages.opened(joined)} == {i: t or "" for i, t in texts.items()}

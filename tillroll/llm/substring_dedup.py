@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm.passages import Kind, covered, with_repeats
+from tillroll.llm.passages import Kind, covered, opened, with_repeats
 from tillroll.llm.texts import documents
 
 WINDOW = 13
@@ -111,8 +111,8 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
-            for doc_id, text, cuts in pdf.itertuples(index=False):
-                split = (text or b"").split()
+            for doc_id, text, cuts in opened(pdf):
+                split = text.split()
                 gone = covered(len(split), cuts)
                 kept = [w for w, x in zip(split, gone.tolist()) if not x] if cuts is not None else split
                 out.append((doc_id, len(split), int(gone.sum()), b" ".join(kept)))
