@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 from corpus import SCHEMA, documents
+from pyspark.sql import functions as F
 
 from tillroll.llm import jaccard_join, line_dedup, passages, substring_dedup, suffix_array_dedup
 from tillroll.llm.components import components
@@ -210,3 +211,22 @@ def test_texts_are_compressed_for_their_join_with_the_cuts(spark):
     joined = passages.with_repeats(docs, suffix_array_dedup.BYTES, suffix_array_dedup.repeated_strings).toPandas()
     assert joined["text"].map(len).sum() < sum(len(t or "") for t in texts.values()) / 10
     assert {i: text.decode() for i, text, _ in passages.opened(joined)} == {i: t or "" for i, t in texts.items()}
+
+
+def test_sketches_rule_out_different_lines_but_no_near_ones(spark):
+    rng = random.Random(3)
+    pairs = []
+    for _ in range(400):
+        line = [rng.choice("abcdefghij éñ") for _ in range(rng.randint(24, 300))]
+        near = line.copy()
+        for _ in range(min(6, (len(line) - 6) // 24)):
+            at = rng.randrange(len(near))
+            near[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "é"])
+        pairs.append(("".join(line), "".join(near), "".join(rng.sample(line, len(line)))))
+    rows = [(i, kind, line) for i, three in enumerate(pairs) for kind, line in enumerate(three)]
+    held = spark.createDataFrame(rows, "id int, kind int, line string").withColumns({"chars": F.length("line"), "sketch": line_dedup._sketch()})
+    one, other = held.where("kind = 0"), held.where("kind > 0")
+    both = one.join(other.toDF("id", "other_kind", "other_line", "other_chars", "other_sketch"), "id")
+    found = both.select("other_kind", line_dedup._may_be_near("", "other_").alias("maybe")).collect()
+    assert all(r.maybe for r in found if r.other_kind == 1)
+    assert sum(r.maybe for r in found if r.other_kind == 2) < len(pairs) / 4
