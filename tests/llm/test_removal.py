@@ -230,3 +230,16 @@ def test_sketches_rule_out_different_lines_but_no_near_ones(spark):
     found = both.select("other_kind", line_dedup._may_be_near("", "other_").alias("maybe")).collect()
     assert all(r.maybe for r in found if r.other_kind == 1)
     assert sum(r.maybe for r in found if r.other_kind == 2) < len(pairs) / 4
+
+
+def test_a_pair_of_lines_is_verified_once(spark, monkeypatch):
+    """Near lines share most of their keys, but the join passes each pair on under one of them."""
+    rng = random.Random(3)
+    line = "".join(rng.choices("abcdefghij ", k=300))
+    changed = [line[:k] + "z" + line[k + 1 :] for k in range(60, 300, 12)]  # made-up near lines
+    rows = list(enumerate(["pwyvk" * 2 + line[10:], line[:-10] + "rstum" * 2, *changed]))  # the earliest under each key is near none of them
+    passed, verify = [], line_dedup._near
+    monkeypatch.setattr(line_dedup, "_near", lambda pairs, texts: passed.append(pairs.count()) or verify(pairs, texts))
+    found = line_dedup.summary(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.n_near} == set(range(3, len(rows)))
+    assert passed[-1] == len(changed) * (len(changed) - 1) // 2

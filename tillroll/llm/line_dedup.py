@@ -6,11 +6,13 @@ its start and half from its end. On one of the two sides there are fewer edits t
 so some segment there is untouched and has at most as many edits before it, seen from that end, as
 segments. It therefore moved by no more places than that. Both lines take the segment from
 the marks of a ruler whose differences are all those shifts, so that one mark of each meets.
-Where many lines meet, the edits left for the line's other end split them again in the same
-way. Of the lines that meet, those whose sketches allow so few edits are verified by a banded
-edit distance. Everything is built-in expressions.
+Where many lines meet, only those of like length are compared. Of the lines that meet, those
+whose counts of characters and sketches allow so few edits are verified by a banded edit
+distance. Everything is built-in expressions.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,15 +29,17 @@ COPY_SHARE = 0.8
 ORIGINAL_SHARE = 0.5
 #: Marks whose differences are all numbers up to each place in the list.
 RULERS = [(0,), (0, 1), (0, 1, 2), (0, 1, 3)]
-#: Where more lines meet, they are split again before their sketches are compared.
-SMALL_BUCKET = 16
+#: Where more lines meet, each is compared with those of like length only.
+SMALL_BUCKET = 256
 #: So many bits of a line's sketch may change with one edit.
 BITS_PER_EDIT = 4
 BROADCAST_ROWS = 500_000
 #: Size of the table of bits that tells which keys may be shared: at most so many rows of 64 bits.
 FILTER_ROWS = 1 << 20
-#: What is known of each different line: its hash, first place, length and sketch.
-LINE = ("code", "first", "chars", "sketch")
+#: Characters that are counted in each line.
+COUNTED = {"common": " etaoinshrdlucmf", "rare": "gpwybvkz01235789"}
+#: What is known of each different line: its hash, first place, length and counts of characters.
+LINE = ("code", "first", "chars", *COUNTED)
 
 
 def lines(docs: DataFrame) -> DataFrame:
@@ -66,15 +70,9 @@ def _marks() -> Column:
     return F.array(*(F.struct(F.lit(n).alias("number"), F.lit(m).alias("mark"), F.lit(r).alias("reach")) for n, m, r in marks))
 
 
-def _shifts() -> Column:
-    """`number` of each segment and the `shift` to look it up with."""
-    shifts = [(number, shift) for number in range(MOST_EDITS + 1) for shift in range(-number, number + 1)]
-    return F.array(*(F.struct(F.lit(n).alias("number"), F.lit(s).alias("shift")) for n, s in shifts))
-
-
 def _ends() -> tuple[Column, Column]:
-    """`head` and `tail` of a line, as far as segments reach."""
-    reach = 2 * CHARS_PER_EDIT * MOST_EDITS
+    """`head` and `tail` of a line, as far as segments reach: at most four of seven are counted from one end."""
+    reach = CHARS_PER_EDIT * (MOST_EDITS + 1)
     tail = F.when(F.length("line") > reach, F.substring("line", -reach, reach)).otherwise(F.col("line"))
     return F.substring("line", 1, reach).alias("head"), tail.alias("tail")
 
@@ -95,41 +93,16 @@ def _keyed(found: DataFrame) -> DataFrame:
     )
     most = _edits(F.col("level"))
     size = F.floor(F.col("level") / (most + 1)).cast("int")
-    skipped = size * F.floor(F.col("number") / 2).cast("int") + F.col("mark")
-    part = _segment(F.col("number") % 2 == 1, skipped, size - F.col("reach"))
+    skipped = F.col("size") * F.shiftright("number", 1) + F.col("mark")
+    part = _segment(F.col("number") % 2 == 1, skipped, F.col("size") - F.col("reach"))
     return (
-        levels.select("*", F.inline(_marks()))
-        .where(F.col("number") <= most)
+        levels.select("code", "head", "tail", "level", most.alias("most"), size.alias("size"))
+        .select("*", F.inline(_marks()))
+        .where("number <= most")
         .select("code", "level", "number", F.xxhash64("number", "level", part).alias("key"))
     )
 
 
-def _split(met: DataFrame, texts: DataFrame) -> DataFrame:
-    """The lines that met, with `own`, under keys that also cover their other end.
-
-    `own` marks unshifted segments; of two near lines, one has such a segment where they meet.
-
-    A segment with some edits before it leaves fewer for the end that its side doesn't reach, so
-    one segment more than those stands untouched there.
-    """
-    most = _edits(F.col("level"))
-    before = F.floor(F.col("met_number") / 2).cast("int")
-    from_start = F.col("met_number") % 2 == 0
-    sided = F.floor((most + F.when(from_start, 2).otherwise(1)) / 2).cast("int")  # segments on the side where they met
-    free = F.col("level") - sided * F.floor(F.col("level") / (most + 1)).cast("int")
-    size = F.floor(free / (most - before + 1)).cast("int")
-    part = _segment(from_start, size * F.col("number") + F.col("shift"), size)
-    return (
-        met.withColumnRenamed("number", "met_number")
-        .join(texts.select("code", *_ends()), "code")
-        .select("*", F.inline(_shifts()))
-        .where(F.col("number") <= most - before)
-        .select(F.xxhash64("key", "number", part).alias("key"), *LINE, (F.col("shift") == 0).alias("own"))
-        .groupBy("key", *LINE)
-        .agg(F.max("own").alias("own"))
-    )
-
-
 def _near(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The different `code`s of the pairs `code` and `other` whose lines are near each other, each with its least `source`."""
     pairs = pairs.distinct().checkpoint()
@@ -148,17 +121,65 @@ def _may_be_near(line: str, other: str) -> Column:
     return (F.abs(F.col(f"{line}chars") - F.col(f"{other}chars")) <= most) & (changed <= BITS_PER_EDIT * most)
 
 
+def _counts(characters: str) -> Column:
+    """How often a line has each of 16 characters, in four bits each; one more or less changes one bit.
+
+    The four bits fill up from one side and then empty from the same side, so they repeat after eight.
+    """
+    codes = sum(code << 4 * n for n, code in enumerate((0, 1, 3, 7, 15, 14, 12, 8)))
+    found = (F.octet_length("line") - F.octet_length(F.replace("line", F.lit(c), F.lit(""))) for c in characters)
+    bits = (F.call_function("shiftright", F.lit(codes).cast("long"), (n % 8) * 4).bitwiseAND(15) for n in found)
+    return reduce(Column.bitwiseOR, (F.shiftleft(b, 4 * i) for i, b in enumerate(bits)))
+
+
+def _counts_may_be_near() -> Column:
+    """Whether lengths and counts allow that a few edits separate two lines.
+
+    A replaced character changes two counts, one that is put in or taken out one count and the length.
+    """
+    most = _edits(F.least("chars", "other_chars"))
+    longer = F.abs(F.col("chars") - F.col("other_chars"))
+    changed = (F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in COUNTED)
+    return (longer <= most) & (sum(changed) <= 2 * most - longer)
+
+
+def _others(columns: tuple[str, ...], prefix: str = "") -> list[Column]:
+    return [F.col(f"{prefix}{c}").alias(f"other_{c}") for c in columns]
+
+
+def _sourced(pairs: DataFrame) -> DataFrame:
+    return pairs.select("code", F.col("other_code").alias("other"), F.col("other_first.doc_id").alias("source"))
+
+
 def _near_earliest(met: DataFrame, texts: DataFrame) -> DataFrame:
     """The `code`s near the earliest line that they met, with the document of that line as `source`."""
-    earliest = met.groupBy("key").agg(F.min(F.struct("first", "code", "chars", "sketch")).alias("earliest")).select(
-        "key",
-        F.col("earliest.code").alias("other"),
-        F.col("earliest.first.doc_id").alias("source"),
-        F.col("earliest.chars").alias("other_chars"),
-        F.col("earliest.sketch").alias("other_sketch"),
+    earliest = met.groupBy("key").agg(F.min(F.struct("first", "code", "chars", *COUNTED)).alias("earliest"))
+    pairs = met.join(earliest.select("key", *_others(LINE, "earliest.")), "key").where(F.col("code") != F.col("other_code"))
+    return _near(_sourced(pairs.where(_counts_may_be_near())), texts)
+
+
+def _near_any(left: DataFrame, near: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `code`s near any earlier line that they met, less those in `near`, with the least document of such a line as `source`.
+
+    `left` also has `n`, the number of lines under the key. A pair leaves the join only under the
+    first key that both lines have.
+    """
+    held = left.groupBy("code").agg(F.collect_set("key").alias("keys")).checkpoint()
+    sketched = texts.join(small_side(held, BROADCAST_ROWS), "code").select("code", "keys", _sketch().alias("sketch")).checkpoint()
+    # two lines whose lengths differ by no more than the most edits share one of two bands
+    width = 2 * MOST_EDITS
+    bands = F.array(2 * F.floor(F.col("chars") / width), 2 * F.floor((F.col("chars") + MOST_EDITS) / width) + 1)
+    band = F.explode(F.when(F.col("n") > SMALL_BUCKET, bands).otherwise(F.array(F.lit(-1).cast("long"))))
+    dealt = left.select("key", *LINE, band.alias("band")).join(small_side(sketched, BROADCAST_ROWS), "code")
+    pairs = (
+        dealt.join(small_side(near, BROADCAST_ROWS), "code", "left_anti")
+        .join(dealt.select("key", "band", *_others((*LINE, "sketch", "keys"))), ["key", "band"])
+        .where("other_first < first")
+        .where(_counts_may_be_near())
+        .where(_may_be_near("", "other_"))
+        .where(F.array_min(F.array_intersect("keys", "other_keys")) == F.col("key"))
     )
-    pairs = met.join(earliest, "key").where((F.col("code") != F.col("other")) & _may_be_near("", "other_"))
-    return _near(pairs.select("code", "other", "source"), texts)
+    return _near(_sourced(pairs), texts)
 
 
 def _of_keys(keyed: DataFrame, keys: DataFrame) -> DataFrame:
@@ -220,32 +241,29 @@ def near_lines(found: DataFrame, firsts: DataFrame) -> DataFrame:
     met = _met(found).join(firsts.select("code", "first"), "code").checkpoint()
     codes = met.select(F.col("code").alias("key")).distinct().checkpoint()
     texts = _of_keys(found.select(F.col("code").alias("key"), "line"), codes).dropDuplicates(["key"])
-    texts = texts.select(F.col("key").alias("code"), "line", F.length("line").alias("chars"), _sketch().alias("sketch")).checkpoint()
-    met = met.join(small_side(texts.select("code", "chars", "sketch"), BROADCAST_ROWS), "code").checkpoint()
+    counts = (_counts(characters).alias(name) for name, characters in COUNTED.items())
+    texts = texts.select(F.col("key").alias("code"), "line", F.length("line").alias("chars"), *counts).checkpoint()
+    met = met.join(small_side(texts.drop("line"), BROADCAST_ROWS), "code").checkpoint()
     near = _near_earliest(met, texts).checkpoint()
     unsettled = (
         met.select("key", "code", "first")
         .join(small_side(near, BROADCAST_ROWS), "code", "left")
         .groupBy("key")
-        .agg(F.count("*").alias("n"), F.min("first").alias("earliest"), F.max(F.when(F.col("source").isNull(), F.col("first"))).alias("last"))
+        .agg(
+            F.count("*").alias("n"),
+            F.min("first").alias("earliest"),
+            F.max(F.when(F.col("source").isNull(), F.col("first"))).alias("last"),
+            F.bit_xor("code").alias("members"),
+            F.bit_xor(F.xxhash64("code")).alias("again"),
+        )
         .where("n > 2 and last > earliest")
+        .groupBy("n", "members", "again")  # where the same lines meet under several keys, one is enough
+        .agg(F.min("key").alias("key"))
         .select("key", "n")
         .checkpoint()
     )
     left = met.join(small_side(unsettled, BROADCAST_ROWS), "key").checkpoint()
-    few = left.where(F.col("n") <= SMALL_BUCKET).select("key", *LINE, F.lit(True).alias("own"))
-    split = _split(left.where(F.col("n") > SMALL_BUCKET).drop("n"), texts).checkpoint()
-    dealt = few.union(split)
-    near = near.union(_near_earliest(split, texts)).groupBy("code").agg(F.min("source").alias("source")).checkpoint()
-    others = dealt.select("key", *(F.col(c).alias(f"other_{c}") for c in (*LINE, "own")))
-    rest = (
-        dealt.join(small_side(near, BROADCAST_ROWS), "code", "left_anti")
-        .join(others, "key")
-        .where("other_first < first and (own or other_own)")
-        .where(_may_be_near("", "other_"))
-        .select("code", F.col("other_code").alias("other"), F.col("other_first.doc_id").alias("source"))
-    )
-    return near.union(_near(rest, texts))
+    return near.union(_near_any(left, near, texts))
 
 
 def repeated_lines(found: DataFrame) -> DataFrame:
