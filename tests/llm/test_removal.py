@@ -243,3 +243,19 @@ def test_a_pair_of_lines_is_verified_once(spark, monkeypatch):
     found = line_dedup.summary(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id for r in found if r.n_near} == set(range(3, len(rows)))
     assert passed[-1] == len(changed) * (len(changed) - 1) // 2
+
+
+def test_links_within_large_buckets_are_found(spark):
+    """Made-up texts of one template, all too different but for pairs that share some more words."""
+    rng = random.Random(5)
+    words = [f"w{k}" for k in range(600)]
+    rows = []
+    for pair in range(40):
+        text = list(words)
+        for place in rng.sample(range(0, 600, 6), 13):
+            text[place] = f"p{pair}"
+        rows += [(2 * pair, " ".join(text)), (2 * pair + 1, " ".join([*text[:-1], "end"]))]
+    sets = [set(jaccard_join.n_grams(t.encode()).tolist()) for _, t in rows]
+    assert all(len(a & b) < 0.8 * len(a | b) for i, a in enumerate(sets) for b in sets[: i - i % 2])
+    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {d: d - d % 2 for d, _ in rows}
