@@ -233,7 +233,7 @@ def test_sketches_rule_out_different_lines_but_no_near_ones(spark):
 
 
 def test_a_pair_of_lines_is_verified_once(spark, monkeypatch):
-    """Near lines share most of their keys, but the join passes each pair on under one of them."""
+    """Where near lines are not near the earliest that they meet, no rows are made for their pairs."""
     rng = random.Random(3)
     line = "".join(rng.choices("abcdefghij ", k=300))
     changed = [line[:k] + "z" + line[k + 1 :] for k in range(60, 300, 12)]  # made-up near lines
@@ -242,7 +242,7 @@ def test_a_pair_of_lines_is_verified_once(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_near", lambda pairs, texts: passed.append(pairs.count()) or verify(pairs, texts))
     found = line_dedup.summary(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id for r in found if r.n_near} == set(range(3, len(rows)))
-    assert passed[-1] == len(changed) * (len(changed) - 1) // 2
+    assert passed == [0]
 
 
 def test_links_within_large_buckets_are_found(spark):

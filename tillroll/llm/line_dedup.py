@@ -11,6 +11,7 @@ whose counts of characters and sketches allow so few edits are verified by a ban
 distance. Everything is built-in expressions.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,8 @@ ORIGINAL_SHARE = 0.5
 RULERS = [(0,), (0, 1), (0, 1, 2), (0, 1, 3)]
 #: Where more lines meet, each is compared with those of like length only.
 SMALL_BUCKET = 256
+#: Characters of the lines in a block, each of which is compared with another line by itself.
+BLOCK_CHARS = 1 << 18
 #: So many bits of a line's sketch may change with one edit.
 BITS_PER_EDIT = 4
 BROADCAST_ROWS = 500_000
@@ -114,11 +117,14 @@ def _near(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return near.groupBy("code").agg(F.min("source").alias("source"))
 
 
-def _may_be_near(line: str, other: str) -> Column:
-    """Whether lengths and sketches allow that a few edits separate two lines; a no is certain."""
-    most = _edits(F.least(f"{line}chars", f"{other}chars"))
-    changed = F.bit_count(F.col(f"{line}sketch").bitwiseXOR(F.col(f"{other}sketch")))
-    return (F.abs(F.col(f"{line}chars") - F.col(f"{other}chars")) <= most) & (changed <= BITS_PER_EDIT * most)
+def _may_be_near(line: str, other: str, of: Callable[[str], Column] = F.col) -> Column:
+    """Whether lengths and sketches allow that a few edits separate two lines; a no is certain.
+
+    `of` gives the value of a name.
+    """
+    most = _edits(F.least(of(f"{line}chars"), of(f"{other}chars")))
+    changed = F.bit_count(of(f"{line}sketch").bitwiseXOR(of(f"{other}sketch")))
+    return (F.abs(of(f"{line}chars") - of(f"{other}chars")) <= most) & (changed <= BITS_PER_EDIT * most)
 
 
 def _counts(characters: str) -> Column:
@@ -132,14 +138,14 @@ def _counts(characters: str) -> Column:
     return reduce(Column.bitwiseOR, (F.shiftleft(b, 4 * i) for i, b in enumerate(bits)))
 
 
-def _counts_may_be_near() -> Column:
+def _counts_may_be_near(of: Callable[[str], Column] = F.col) -> Column:
     """Whether lengths and counts allow that a few edits separate two lines.
 
     A replaced character changes two counts, one that is put in or taken out one count and the length.
     """
-    most = _edits(F.least("chars", "other_chars"))
-    longer = F.abs(F.col("chars") - F.col("other_chars"))
-    changed = (F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in COUNTED)
+    most = _edits(F.least(of("chars"), of("other_chars")))
+    longer = F.abs(of("chars") - of("other_chars"))
+    changed = (F.bit_count(of(c).bitwiseXOR(of(f"other_{c}"))) for c in COUNTED)
     return (longer <= most) & (sum(changed) <= 2 * most - longer)
 
 
@@ -158,28 +164,48 @@ def _near_earliest(met: DataFrame, texts: DataFrame) -> DataFrame:
     return _near(_sourced(pairs.where(_counts_may_be_near())), texts)
 
 
+def _is_near(of: Callable[[str], Column] = F.col) -> Column:
+    """Whether a line is near an earlier one, whose columns start with `other_`; a no under all shared keys but the first."""
+    most = _edits(F.least(of("chars"), of("other_chars")))
+    maybe = (of("other_first") < of("first")) & _counts_may_be_near(of) & _may_be_near("", "other_", of)
+    first_shared = F.array_min(F.array_intersect(of("keys"), of("other_keys"))) == of("key")
+    return maybe & first_shared & (F.call_function("levenshtein", of("line"), of("other_line"), most) >= 0)
+
+
+def _first_near(others: str) -> Column:
+    """The document of the first line in the array `others` that is earlier than this one and near it."""
+
+    def source(other: Column) -> Column:
+        near = _is_near(lambda name: other[name] if name.startswith("other_") else F.col(name))
+        return F.when(near, other["other_first"]["doc_id"])
+
+    nothing = F.get(F.slice(others, 1, 0), 0)["other_first"]["doc_id"]  # null, in the type of the ids
+    return F.aggregate(others, nothing, lambda found, other: F.coalesce(found, source(other)))
+
+
 def _near_any(left: DataFrame, near: DataFrame, texts: DataFrame) -> DataFrame:
     """The `code`s near any earlier line that they met, less those in `near`, with the least document of such a line as `source`.
 
-    `left` also has `n`, the number of lines under the key. A pair leaves the join only under the
-    first key that both lines have.
+    `left` also has `n`, the number of lines under the key, and `blocks`, into how many blocks
+    they are dealt. However many lines are near each other, there are no rows for their pairs:
+    a semi-join finds the lines that are near any, and these are then joined to whole blocks.
     """
-    held = left.groupBy("code").agg(F.collect_set("key").alias("keys")).checkpoint()
-    sketched = texts.join(small_side(held, BROADCAST_ROWS), "code").select("code", "keys", _sketch().alias("sketch")).checkpoint()
+    keys = left.groupBy("code").agg(F.collect_set("key").alias("keys")).checkpoint()
+    held = texts.join(small_side(keys, BROADCAST_ROWS), "code").select("code", "line", "keys", _sketch().alias("sketch"))
     # two lines whose lengths differ by no more than the most edits share one of two bands
     width = 2 * MOST_EDITS
     bands = F.array(2 * F.floor(F.col("chars") / width), 2 * F.floor((F.col("chars") + MOST_EDITS) / width) + 1)
     band = F.explode(F.when(F.col("n") > SMALL_BUCKET, bands).otherwise(F.array(F.lit(-1).cast("long"))))
-    dealt = left.select("key", *LINE, band.alias("band")).join(small_side(sketched, BROADCAST_ROWS), "code")
-    pairs = (
-        dealt.join(small_side(near, BROADCAST_ROWS), "code", "left_anti")
-        .join(dealt.select("key", "band", *_others((*LINE, "sketch", "keys"))), ["key", "band"])
-        .where("other_first < first")
-        .where(_counts_may_be_near())
-        .where(_may_be_near("", "other_"))
-        .where(F.array_min(F.array_intersect("keys", "other_keys")) == F.col("key"))
-    )
-    return _near(_sourced(pairs), texts)
+    dealt = left.join(held, "code").select("key", *LINE, "line", "sketch", "keys", "blocks", band.alias("band")).checkpoint()
+    block = ["key", "band", "block"]
+    others = dealt.select("key", "band", F.pmod("code", "blocks").alias("block"), *_others(("first", "chars", *COUNTED, "sketch", "keys", "line")))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    ones = dealt.join(small_side(near, BROADCAST_ROWS), "code", "left_anti").withColumn("block", every)
+    same_block = [F.col(c) == F.col(f"other_{c}") for c in block]
+    found = ones.join(others.withColumnsRenamed({c: f"other_{c}" for c in block}), [*same_block, _is_near()], "left_semi").checkpoint()
+    wanted = others.join(small_side(found.select(*block).distinct().checkpoint(), BROADCAST_ROWS), block)
+    arrays = wanted.groupBy(*block).agg(F.sort_array(F.collect_list(F.struct(*wanted.columns[3:]))).alias("others"))
+    return found.join(arrays, block).groupBy("code").agg(F.min(_first_near("others")).alias("source"))
 
 
 def _of_keys(keyed: DataFrame, keys: DataFrame) -> DataFrame:
@@ -246,20 +272,21 @@ def near_lines(found: DataFrame, firsts: DataFrame) -> DataFrame:
     met = met.join(small_side(texts.drop("line"), BROADCAST_ROWS), "code").checkpoint()
     near = _near_earliest(met, texts).checkpoint()
     unsettled = (
-        met.select("key", "code", "first")
+        met.select("key", "code", "first", "chars")
         .join(small_side(near, BROADCAST_ROWS), "code", "left")
         .groupBy("key")
         .agg(
             F.count("*").alias("n"),
+            F.least(F.count("*"), F.ceil(F.sum("chars") / BLOCK_CHARS)).alias("blocks"),
             F.min("first").alias("earliest"),
             F.max(F.when(F.col("source").isNull(), F.col("first"))).alias("last"),
             F.bit_xor("code").alias("members"),
             F.bit_xor(F.xxhash64("code")).alias("again"),
         )
         .where("n > 2 and last > earliest")
-        .groupBy("n", "members", "again")  # where the same lines meet under several keys, one is enough
+        .groupBy("n", "blocks", "members", "again")  # where the same lines meet under several keys, one is enough
         .agg(F.min("key").alias("key"))
-        .select("key", "n")
+        .select("key", "n", "blocks")
         .checkpoint()
     )
     left = met.join(small_side(unsettled, BROADCAST_ROWS), "key").checkpoint()
